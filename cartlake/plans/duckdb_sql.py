@@ -236,3 +236,20 @@ def with_models(final_select: str, models: list[str]) -> str:
     """A standalone query: the named models as CTEs, then ``final_select``."""
     ctes = ",\n".join(f"{m} as ({MODEL_SQL[m]})" for m in models)
     return f"with {ctes}\n{final_select}" if models else final_select
+
+
+_SILVER = ["stg_orders", "stg_products", "cart_elements", "int_order_items"]
+_GOLD = ["stg_orders", "stg_products", "stg_customers", "cart_elements", "int_order_items", "dim_customers"]
+
+# Query name -> standalone SQL stating its result.
+QUERY_SQL = {
+    "stg_orders": with_models("select * from stg_orders", ["stg_orders"]),
+    "stg_products": with_models("select * from stg_products", ["stg_products"]),
+    "stg_customers": with_models("select * from stg_customers", ["stg_customers"]),
+    "int_order_items": with_models("select * from int_order_items", _SILVER),
+    "quarantine_bad_cart_items": with_models(QUARANTINE_BAD_CART_ITEMS, ["stg_orders", "cart_elements"]),
+    "dim_customers": with_models("select * from dim_customers", _GOLD),
+    "dim_products": with_models(DIM_PRODUCTS, _SILVER),
+    "fct_orders": with_models(FCT_ORDERS, _GOLD),
+    "mart_revenue_by_category": with_models(MART_REVENUE_BY_CATEGORY, _SILVER),
+}

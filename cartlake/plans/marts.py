@@ -129,9 +129,6 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
     )
 
 
-MART_ORDER = [F.col("month_start").desc_nulls_last(), F.col("net_revenue").desc_nulls_last()]
-
-
 def monthly_category_stats(items: DataFrame) -> DataFrame:
     """Orders, buyers, units, revenue and means per month and category."""
     gross = exact_sum("line_total")
@@ -174,4 +171,4 @@ def mart_revenue_by_category(items: DataFrame) -> DataFrame:
 
 def sort_mart(mart: DataFrame) -> DataFrame:
     """Newest month first, then highest net revenue; NULLs last."""
-    return mart.orderBy(*MART_ORDER)
+    return mart.orderBy(F.col("month_start").desc_nulls_last(), F.col("net_revenue").desc_nulls_last())

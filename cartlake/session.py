@@ -10,6 +10,7 @@ all orders) and coalesces small ones.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a fresh local one for local sessions.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage: a folder
+    local to one machine would not survive the loss of that machine.  Only a
+    ``local[...]`` session without the setting (tests, a laptop) gets a new
+    temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = tempfile.mkdtemp(prefix="cartlake-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
+    """A fresh folder under the session's checkpoint folder.
 
     Jobs that store tables or streaming checkpoints without an explicit path
-    use this, so everything lands on the storage the cluster shares.  The
-    checkpoint folder must be set on the session.
+    use this, so everything lands on the storage the cluster shares.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass explicit output paths or set it"
-        )
+    root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "cartlake", f"{name}-{uuid.uuid4().hex[:12]}")
