@@ -2,7 +2,8 @@
 
 A cart's ``products`` text is parsed once; when it holds a JSON string, that
 string's content is parsed once more (double-encoded carts).  Only an array
-yields items.  Item fields keep their JSON type, so an integer can be told
+yields items.  The array is split into element texts as written, and each
+element is typed through a VARIANT, which keeps each value's JSON type.  Item fields keep their JSON type, so an integer can be told
 from text, decimals, booleans and nested values:
 
 * ids and quantities are strict: a JSON integer or text of digits with an
@@ -25,14 +26,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def item_array(text) -> Column:
-    """array<variant> of the cart's items; NULL unless the text is an array."""
-    v = F.try_parse_json(_col(text))
-    direct = F.try_variant_get(v, "$", "array<variant>")
-    unwrapped = F.try_variant_get(
-        F.try_parse_json(F.try_variant_get(v, "$", "string")), "$", "array<variant>"
+def array_text(text) -> Column:
+    """The JSON text of the cart's item array; NULL unless it is an array.
+
+    A JSON string holding an array is unwrapped once.
+    """
+    t = _col(text)
+    v = F.try_parse_json(t)
+    inner = F.try_variant_get(v, "$", "string")
+    inner_is_array = F.try_variant_get(F.try_parse_json(inner), "$", "array<variant>").isNotNull()
+    return (
+        F.when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), t)
+        .when(inner_is_array, inner)
     )
-    return F.coalesce(direct, unwrapped)
+
+
+def item_array(text) -> Column:
+    """array<string> of the JSON texts of the cart's items, as written.
+
+    Element texts keep their numbers as written (``2.0`` stays a decimal), so
+    typing each element afterwards sees the source's own types.
+    """
+    return F.from_json(array_text(text), "array<string>")
+
+
+def item_variant(element) -> Column:
+    """Variant of one item's JSON text."""
+    return F.try_parse_json(_col(element))
 
 
 def is_json_null(text) -> Column:

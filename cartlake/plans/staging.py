@@ -106,13 +106,12 @@ def cart_elements(stg_orders_df: DataFrame) -> DataFrame:
     """
     items = stg_orders_df.select(
         "order_id", "user_id", "order_date", "status",
-        F.explode(cartjson.item_array("products")).alias("item"),
-    )
+        F.explode(cartjson.item_array("products")).alias("element"),
+    ).withColumn("item", cartjson.item_variant("element"))
     pid = cartjson.field(F.col("item"), "id")
     qty = cartjson.field(F.col("item"), "quantity")
     return items.select(
-        "order_id", "user_id", "order_date", "status",
-        F.to_json(F.col("item")).alias("element"),
+        "order_id", "user_id", "order_date", "status", "element",
         (cartjson.is_bad_integer(pid) | cartjson.is_bad_integer(qty)).alias("bad"),
         cartjson.integer_value(pid).alias("product_id"),
         cartjson.integer_value(qty).alias("quantity"),
@@ -153,6 +152,6 @@ def quarantine_bad_cart_items(stg_orders_df: DataFrame) -> DataFrame:
     not_array = stg_orders_df.where(
         F.col("products").isNotNull()
         & ~cartjson.is_json_null("products")
-        & cartjson.item_array("products").isNull()
+        & cartjson.array_text("products").isNull()
     ).select("order_id", F.lit("not_array").alias("reason"), F.lit(None).cast("string").alias("element"))
     return bad_elements.unionByName(not_array)
