@@ -470,9 +470,10 @@ def approx_stream_daily_customers(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def approx_stream_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate streamed amount quantiles per product."""
-    return _run_running(spark, base_dir, "approx_stream_amount_quantiles", stream_jobs.approx_amount_quantiles,
-                        keys=["product_id"])
+    """Streamed amount quantiles per product, from a running amount histogram."""
+    histogram = _run_running(spark, base_dir, "approx_stream_amount_quantiles", stream_jobs.amount_histogram,
+                             keys=["product_id", "amount"])
+    return stream_jobs.amount_quantiles(histogram)
 
 
 # The daily refresh --------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import month_start, utc_date
 from cartlake.functions.money import exact_mean, exact_sum, finite_or_null, round_money
 from cartlake.functions.text import lower_text
-from cartlake.operators.ranking import quantile_scores
+from cartlake.operators.ranking import grouped_quantiles, quantile_scores
 from cartlake.operators.relational import rank_within
 
 
@@ -215,15 +215,19 @@ def approx_distinct_customers_by_month(fct: DataFrame, relative_error: float = 0
     )
 
 
-def approx_order_value_quantiles(fct: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order net value per month."""
-    q = F.percentile_approx("net_order_total", [0.5, 0.9, 0.99], accuracy)
-    return (
-        _dated(fct).where(F.col("net_order_total").isNotNull())
-        .groupBy("month_start").agg(F.count(F.lit(1)).alias("order_rows"), q.alias("q"))
-        .select("month_start", "order_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-                F.col("q")[2].alias("p99"))
-    )
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def approx_order_value_quantiles(fct: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of order net value per month.
+
+    Each is a month's own value whose count of strictly smaller values is
+    closest to p * n, so repeated values (re-landed orders) cannot push it off
+    target.  Computed from a value histogram with distributed running counts.
+    """
+    valued = _dated(fct).where(F.col("net_order_total").isNotNull())
+    q = grouped_quantiles(valued, ["month_start"], "net_order_total", QUANTILES)
+    return q.select("month_start", F.col("rows").alias("order_rows"), "p50", "p90", "p99")
 
 
 # Line-item reports ------------------------------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.operators.ranking import quantiles_from_histogram
 from cartlake.schemas import ORDER_MESSAGES, STREAMING_ORDERS
 from cartlake.session import configure
 from cartlake.sources import sinks
@@ -173,14 +174,32 @@ def approx_daily_customers(accepted: DataFrame, relative_error: float = 0.01) ->
     )
 
 
-def approx_amount_quantiles(accepted: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Events and approximate 50th, 90th and 99th percentile amount per product."""
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return accepted.groupBy("product_id").agg(F.count(F.lit(1)).alias("events"), q.alias("q")).select(
-        "product_id", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def amount_histogram(accepted: DataFrame) -> DataFrame:
+    """Running count of each (product, amount): the state behind the quantiles.
+
+    Its size is bounded by the distinct amounts per product, not by events.
+    """
+    return accepted.where(F.col("amount").isNotNull()).groupBy("product_id", "amount").agg(
+        F.count(F.lit(1)).alias("n")
     )
 
 
+def amount_quantiles(histogram: DataFrame) -> DataFrame:
+    """Events and the 50th, 90th and 99th percentile amount per product from
+    the histogram: each is the product's amount whose count of strictly smaller
+    amounts is closest to p * events."""
+    q = quantiles_from_histogram(histogram, ["product_id"], "amount", QUANTILES)
+    return q.select("product_id", F.col("rows").alias("events"), "p50", "p90", "p99")
+
+
+def approx_amount_quantiles(accepted: DataFrame) -> DataFrame:
+    """Batch form: quantiles of the accepted events' amounts per product."""
+    return amount_quantiles(amount_histogram(accepted))
+
+
 def late_events(accepted_with_message: DataFrame, hours: float = 1) -> DataFrame:
     """Accepted deliveries published more than ``hours`` after their event time."""
     delay_us = F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col("event_time"))
