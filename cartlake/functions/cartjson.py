@@ -1,10 +1,11 @@
-"""Reading the JSON text of a cart's item array with Spark's VARIANT type.
+"""Reading the JSON text of a cart's item array.
 
-A cart's ``products`` text is parsed once; when it holds a JSON string, that
-string's content is parsed once more (double-encoded carts).  Only an array
-yields items.  The array is split into element texts as written, and each
-element is typed through a VARIANT, which keeps each value's JSON type.  Item fields keep their JSON type, so an integer can be told
-from text, decimals, booleans and nested values:
+A cart's ``products`` text is parsed once (strictly, as a VARIANT); when it
+holds a JSON string, that string's content is parsed once more
+(double-encoded carts).  Only an array yields items.  The array is split into
+element texts and each element's fields are read as text, numbers keeping the
+form they were written in, so an integer can be told from decimals, booleans
+and nested values:
 
 * ids and quantities are strict: a JSON integer or text of digits with an
   optional sign; another scalar (``2.5``, ``"2.5"``, ``true``) marks the item
@@ -17,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -50,56 +50,53 @@ def item_array(text) -> Column:
     return F.from_json(array_text(text), "array<string>")
 
 
-def item_variant(element) -> Column:
-    """Variant of one item's JSON text."""
-    return F.try_parse_json(_col(element))
-
-
 def is_json_null(text) -> Column:
     """True when the text is the JSON literal null."""
     return F.coalesce(F.is_variant_null(F.try_parse_json(_col(text))), F.lit(False))
 
 
-def field(item: Column, name: str) -> Column:
-    """The item's field as a variant; NULL when absent."""
-    return F.try_variant_get(item, f"$.{name}", "variant")
-
-
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+# Item fields read as text: a JSON string gives its content, a number or
+# boolean its JSON text as written, a nested value its JSON text.
+ITEM_FIELDS = "id string, quantity string, price string, total string, discountPercentage string"
 
 
-def _is_scalar(v: Column) -> Column:
-    t = _type(v)
-    return v.isNotNull() & (t != "VOID") & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
+def _nested(text: Column) -> Column:
+    return text.startswith("{") | text.startswith("[")
 
 
-def _text(v: Column) -> Column:
-    return F.when(_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
+def integer_value(text: Column) -> Column:
+    """bigint of a JSON integer or integer text; NULL otherwise."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
-def _is_integer(v: Column) -> Column:
-    return _type(v).isin(INTEGER_TYPES) | F.coalesce(_text(v).rlike(INTEGER_TEXT), F.lit(False))
 
+def is_bad_integer(text: Column) -> Column:
+    """True when the value is present, scalar and not integer-like (``2.5``,
+    ``"2.5"``, ``2.0``, ``true``)."""
+    return text.isNotNull() & ~_nested(text) & ~text.rlike(INTEGER_TEXT)
 
-def integer_value(v: Column) -> Column:
-    """bigint of a JSON integer or integer text; NULL otherwise."""
-    return (
-        F.when(_type(v).isin(INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-        .when(F.coalesce(_text(v).rlike(INTEGER_TEXT), F.lit(False)), _text(v).try_cast("bigint"))
-    )
 
+def number_value(text: Column) -> Column:
+    """double of a JSON number or numeric text; NULL otherwise (e.g. 'n/a')."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
-def is_bad_integer(v: Column) -> Column:
-    """True when the value is present, scalar and not integer-like."""
-    return _is_scalar(v) & ~_is_integer(v)
 
+def typed_items(text) -> Column:
+    """array<struct> of the cart's items with typed fields and a ``bad`` flag.
 
-def number_value(v: Column) -> Column:
-    """double of a JSON number or numeric text; NULL otherwise (e.g. 'n/a')."""
-    t = _type(v)
-    numeric = t.isin(INTEGER_TYPES + ["FLOAT", "DOUBLE"]) | t.startswith("DECIMAL")
-    return (
-        F.when(numeric, F.try_variant_get(v, "$", "double"))
-        .when(F.coalesce(_text(v).rlike(NUMBER_TEXT), F.lit(False)), _text(v).try_cast("double"))
-    )
+    Each element is parsed once; typing reads the parsed text fields.
+    """
+    parsed = F.transform(item_array(text), lambda e: F.struct(e.alias("element"), F.from_json(e, ITEM_FIELDS).alias("f")))
+
+    def typed(x: Column) -> Column:
+        f = x["f"]
+        return F.struct(
+            x["element"].alias("element"),
+            (is_bad_integer(f["id"]) | is_bad_integer(f["quantity"])).alias("bad"),
+            integer_value(f["id"]).alias("product_id"),
+            integer_value(f["quantity"]).alias("quantity"),
+            number_value(f["price"]).alias("unit_price"),
+            number_value(f["discountPercentage"]).alias("discount_pct"),
+            number_value(f["total"]).alias("line_total"),
+        )
+
+    return F.transform(parsed, typed)

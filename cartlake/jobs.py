@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
-from cartlake.plans import catalog, marts, quality, reports
+from cartlake.plans import catalog, learning, marts, quality, reports
 from cartlake.plans.models import ShopModels
-from cartlake.session import work_dir
+from cartlake.session import cut_lineage, work_dir
 from cartlake.sources import landing, sinks
 from cartlake.sources.tables import Tables
 from cartlake.streaming import jobs as stream_jobs
@@ -88,18 +88,9 @@ def uncatalogued_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Quality ------------------------------------------------------------------------------
 
-def _stored_models(spark: SparkSession, base_dir: str, as_of=None) -> tuple[ShopModels, dict[str, DataFrame]]:
-    """Build and store the gold models, returning lookups over stored tables."""
-    m = _models(spark, base_dir, as_of)
-    root = work_dir(spark, "models")
-    stored = {}
-    for name in ["dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]:
-        stored[name] = sinks.store_table(m.table(name), os.path.join(root, name))
-    return m, stored
-
-
-def _lookup(m: ShopModels, stored: dict[str, DataFrame]):
-    return lambda name: stored[name] if name in stored else m.table(name)
+def _stored_models(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> ShopModels:
+    """The models, each built once and stored under a fresh work folder."""
+    return _models(spark, base_dir).store(work_dir(spark, "models"), names)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,14 +119,14 @@ def check_expression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_duplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids occurring more than once in the stored order fact."""
-    _, stored = _stored_models(spark, base_dir)
-    return quality.check_duplicate_orders(stored["fct_orders"])
+    m = _stored_models(spark, base_dir, ["int_order_items", "fct_orders"])
+    return quality.check_duplicate_orders(m.fct_orders)
 
 
 def check_revenue_reconciles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored order totals that differ from their line items by more than a cent."""
-    m, stored = _stored_models(spark, base_dir)
-    return quality.check_revenue_reconciles(stored["fct_orders"], m.int_order_items)
+    m = _stored_models(spark, base_dir, ["int_order_items", "fct_orders"])
+    return quality.check_revenue_reconciles(m.fct_orders, m.int_order_items)
 
 
 def _ingest_stream(spark: SparkSession, base_dir: str) -> tuple[str, str]:
@@ -157,9 +148,9 @@ def check_stream_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All 49 checks graded pass, warn or fail, over stored models; stored."""
-    m, stored = _stored_models(spark, base_dir)
+    m = _stored_models(spark, base_dir)
     table, _ = _ingest_stream(spark, base_dir)
-    report = quality.quality_report(_lookup(m, stored), stored["fct_orders"], m.int_order_items,
+    report = quality.quality_report(m.table, m.fct_orders, m.int_order_items,
                                     stream_jobs.read_stream_table(spark, table))
     return sinks.store_table(report, work_dir(spark, "quality_report"))
 
@@ -343,6 +334,7 @@ def co_purchase_components(spark: SparkSession, base_dir: str, min_orders: int =
     """Connected clusters of frequently co-purchased products."""
     pairs = baskets.co_purchase_pairs(_models(spark, base_dir).int_order_items, min_orders)
     edges = pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
+    edges = cut_lineage(edges)
     comp = graph.connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
@@ -352,12 +344,29 @@ def co_purchase_components(spark: SparkSession, base_dir: str, min_orders: int =
 
 def frequent_product_sets(spark: SparkSession, base_dir: str, min_orders: int | None = None) -> DataFrame:
     """Sets of up to three products found together in many orders."""
-    items = _models(spark, base_dir).int_order_items
+    items = _stored_models(spark, base_dir, ["int_order_items"]).int_order_items
     n_baskets = baskets.baskets(items).select("order_id").distinct().count()
     threshold = min_orders if min_orders is not None else reports.default_min_orders(n_baskets)
     return baskets.frequent_itemsets(items, threshold, max(n_baskets, 1))
 
 
+# Learned models --------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Buyers clustered by recency, frequency and spend (k-means)."""
+    return learning.customer_segments(_models(spark, base_dir).fct_orders, k)
+
+
+def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each buyer's chance of ordering again within 90 days, with held-out AUC."""
+    return learning.repeat_purchase_model(_models(spark, base_dir).fct_orders)
+
+
+def category_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's units and net revenue per category from its recent trend."""
+    return learning.category_demand_forecast(_models(spark, base_dir).mart_revenue_by_category)
+
+
 # Landing and bronze loads -------------------------------------------------------------
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:

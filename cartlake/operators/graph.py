@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.session import cut_lineage
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
@@ -23,7 +25,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")) \
         .select(F.col("u").alias("node"), "label")
     previous = None
-    can_checkpoint = bool(edges.sparkSession.sparkContext.getCheckpointDir())
     for round_no in range(1, max_rounds + 1):
         from_neighbours = both.join(labels, both["v"] == labels["node"]).groupBy("u").agg(
             F.min("label").alias("nlabel")
@@ -35,8 +36,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jumped = merged.join(parent, merged["label"] == parent["p"], "left").select(
             "node", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        if can_checkpoint and round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+        if round_no % checkpoint_every == 0:
+            jumped = cut_lineage(jumped)
         else:
             jumped = jumped.cache()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(

@@ -8,12 +8,14 @@ scans, filters are pushed down).
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.plans import marts, staging
+from cartlake.sources import sinks
 from cartlake.sources.tables import Tables
 
 
@@ -70,3 +72,18 @@ class ShopModels:
     def table(self, name: str) -> DataFrame:
         """A bronze table or model by its name."""
         return getattr(self, name)
+
+    BUILD_ORDER = ["stg_orders", "stg_products", "stg_customers", "int_order_items", "quarantine",
+                   "dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]
+
+    def store(self, root: str, names: list[str] | None = None) -> "ShopModels":
+        """Build the named models (default: all) once each and store them as
+        tables under ``root``; later reads, including downstream models, use
+        the stored tables instead of recomputing their inputs.  This also
+        cuts the lineage, so a lost executor never recomputes from raw JSON.
+        """
+        wanted = set(names or self.BUILD_ORDER)
+        for name in self.BUILD_ORDER:
+            if name in wanted:
+                self.__dict__[name] = sinks.store_table(getattr(self, name), os.path.join(root, name))
+        return self

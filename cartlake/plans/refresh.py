@@ -35,6 +35,8 @@ def run_daily_refresh(spark: SparkSession, landed_files: DataFrame, run_date, wa
         counts.append((f"raw_{entity}", n))
 
     models = ShopModels(bronze["orders"], bronze["products"], bronze["customers"], as_of=as_of or run_date)
+    # Line items feed three gold models and two checks: keep them for the run.
+    models.__dict__["int_order_items"] = models.int_order_items.persist()
     for name in SILVER:
         view = models.table(name)
         view.createOrReplaceTempView(name)
@@ -57,4 +59,5 @@ def run_daily_refresh(spark: SparkSession, landed_files: DataFrame, run_date, wa
     report = quality.quality_report(lookup, stored_gold["fct_orders"], models.int_order_items, stream)
     stored_report = sinks.store_table(report, os.path.join(warehouse, "quality_report"))
     counts.append(("quality_report", stored_report.count()))
+    models.int_order_items.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

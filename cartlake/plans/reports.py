@@ -15,6 +15,7 @@ from cartlake.functions.money import exact_mean, exact_sum, finite_or_null, roun
 from cartlake.functions.text import lower_text
 from cartlake.operators.ranking import grouped_quantiles, quantile_scores
 from cartlake.operators.relational import rank_within
+from cartlake.session import cut_lineage
 
 
 def _zero(c, zero=0):
@@ -158,6 +159,8 @@ def rfm_segments(fct: DataFrame, as_of) -> DataFrame:
         F.datediff(today, "latest").cast("bigint").alias("recency_days"),
         "frequency", "monetary",
     ).withColumn("_neg_recency", -F.col("recency_days"))
+    # One row per buyer, read three times below: store it once.
+    buyers = cut_lineage(buyers)
     scored = quantile_scores(buyers, "_neg_recency", 5, "r_score")
     scored = quantile_scores(scored, "frequency", 5, "f_score")
     scored = quantile_scores(scored, "monetary", 5, "m_score")

@@ -104,21 +104,10 @@ def cart_elements(stg_orders_df: DataFrame) -> DataFrame:
     ``bad`` marks elements whose id or quantity is a scalar that is not an
     integer; such elements are quarantined instead of becoming lines.
     """
-    items = stg_orders_df.select(
+    return stg_orders_df.select(
         "order_id", "user_id", "order_date", "status",
-        F.explode(cartjson.item_array("products")).alias("element"),
-    ).withColumn("item", cartjson.item_variant("element"))
-    pid = cartjson.field(F.col("item"), "id")
-    qty = cartjson.field(F.col("item"), "quantity")
-    return items.select(
-        "order_id", "user_id", "order_date", "status", "element",
-        (cartjson.is_bad_integer(pid) | cartjson.is_bad_integer(qty)).alias("bad"),
-        cartjson.integer_value(pid).alias("product_id"),
-        cartjson.integer_value(qty).alias("quantity"),
-        cartjson.number_value(cartjson.field(F.col("item"), "price")).alias("unit_price"),
-        cartjson.number_value(cartjson.field(F.col("item"), "discountPercentage")).alias("discount_pct"),
-        cartjson.number_value(cartjson.field(F.col("item"), "total")).alias("line_total"),
-    )
+        F.explode(cartjson.typed_items("products")).alias("item"),
+    ).select("order_id", "user_id", "order_date", "status", "item.*")
 
 
 def int_order_items(stg_orders_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:

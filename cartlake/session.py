@@ -66,3 +66,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "cartlake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the session's checkpoint folder (reliable storage).
+
+    Used where a result is read several times or feeds an iteration, so a
+    lost executor recomputes from the checkpoint rather than from the start.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

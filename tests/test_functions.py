@@ -78,14 +78,14 @@ def test_status_group(spark):
 
 
 def items_of(spark, text):
-    df = spark.createDataFrame([(text,)], "p string").select(F.explode(cartjson.item_array("p")).alias("e"))
-    v = cartjson.item_variant("e")
+    df = spark.createDataFrame([(text,)], "p string").select(F.explode(cartjson.typed_items("p")).alias("i"))
     return df.select(
-        cartjson.integer_value(cartjson.field(v, "quantity")).alias("q"),
-        cartjson.is_bad_integer(cartjson.field(v, "quantity")).alias("bad_q"),
-        cartjson.integer_value(cartjson.field(v, "id")).alias("id"),
-        cartjson.number_value(cartjson.field(v, "price")).alias("price"),
-        "e",
+        F.col("i.quantity").alias("q"),
+        cartjson.is_bad_integer(F.from_json("i.element", cartjson.ITEM_FIELDS)["quantity"]).alias("bad_q"),
+        F.col("i.product_id").alias("id"),
+        F.col("i.unit_price").alias("price"),
+        F.col("i.element").alias("e"),
+        F.col("i.bad").alias("bad"),
     ).collect()
 
 
@@ -107,6 +107,7 @@ def test_cart_item_typing(spark):
         (1, 2, False), (2, 4, False), (3, 5, False), (4, None, True), (5, None, True), (6, None, True),
         (7, None, True), (8, None, False), (9, None, False), (10, None, False)]
     assert [r.price for r in rows][:4] == [3.5, 7.25, None, None]
+    assert [r.bad for r in rows] == [r.bad_q for r in rows]
     assert json.loads(rows[5].e) == {"id": 6, "quantity": 2.0} and "2.0" in rows[5].e
 
 
