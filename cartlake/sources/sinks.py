@@ -92,36 +92,57 @@ def store_table(df: DataFrame, table_dir: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def current_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str]) -> list[str]:
-    """For every partition, the folder in the newest committed version holding it.
+def _partition_regex(partition_cols: list[str]) -> str:
+    return "/".join(f"{c}=[^/]*" for c in partition_cols)
 
-    The list has one entry per partition value, so it is bounded by the
-    number of partitions (dates, batches), not by the data.
-    """
+
+def newest_partition_folders(spark: SparkSession, table_dir: str, partition_cols: list[str]) -> DataFrame:
+    """``folder`` (``v=<version>/<col>=<value>/...``) of the newest committed
+    version of every partition, as a lazy DataFrame built from the file
+    listing: one row per partition, never collected to the driver."""
     depth = "/".join(f"{c}=*" for c in partition_cols)
+    part_re = _partition_regex(partition_cols)
     files = _list(spark, os.path.join(table_dir, f"{VERSION}=*", depth, "*"))
-    part_re = "/".join(f"{c}=[^/]*" for c in partition_cols)
     located = files.select(
-        F.regexp_extract("path", f"/({VERSION}=[^/]+)/{part_re}/", 1).alias("version"),
-        F.regexp_extract("path", f"/{VERSION}=[^/]+/({part_re})/", 1).alias("part"),
-    ).distinct()
-    newest = (
-        located.join(_committed(spark, table_dir), "version")
-        .groupBy("part").agg(F.max("version").alias("version"))
-        .collect()
-    )
-    return sorted(os.path.join(table_dir, r["version"], r["part"]) for r in newest)
+        F.regexp_extract("path", f"/({VERSION}=[^/]+)/{part_re}/[^/]+$", 1).alias("version"),
+        F.regexp_extract("path", f"/{VERSION}=[^/]+/({part_re})/[^/]+$", 1).alias("part"),
+    ).where(F.col("version") != "").distinct()
+    newest = located.join(_committed(spark, table_dir), "version").groupBy("part").agg(F.max("version").alias("version"))
+    return newest.select(F.concat_ws("/", "version", "part").alias("folder"))
+
+
+def current_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str]) -> list[str]:
+    """Folders of the newest committed version of every partition (collected;
+    for inspection and tests)."""
+    return sorted(os.path.join(table_dir, r.folder)
+                  for r in newest_partition_folders(spark, table_dir, partition_cols).collect())
 
 
 def read_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str],
                     fmt: str = "parquet", schema=None) -> DataFrame:
-    """The table as the newest committed version of each partition."""
-    folders = current_partitions(spark, table_dir, partition_cols)
-    if not folders:
-        if schema is not None:
-            return spark.createDataFrame([], schema)
-        raise FileNotFoundError(f"no committed partition of table {table_dir}")
+    """The table as the newest committed version of each partition.
+
+    All versions are scanned through partition discovery and each file is
+    kept when its folder is the newest committed one of its partition, a
+    semi-join against the listing that Spark can also use to prune files.
+    """
     reader = spark.read.format(fmt).option("basePath", table_dir)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(folders).drop(VERSION)
+    depth = "/".join(f"{c}=*" for c in partition_cols)
+    try:
+        data = reader.load(os.path.join(table_dir, f"{VERSION}=*", depth))
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            if schema is not None:
+                return spark.createDataFrame([], schema)
+            raise FileNotFoundError(f"no committed partition of table {table_dir}") from exc
+        raise
+    part_re = _partition_regex(partition_cols)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/({VERSION}=[^/]+/{part_re})/[^/]+$", 1)
+    kept = data.withColumn("_folder", folder).join(
+        newest_partition_folders(spark, table_dir, partition_cols).withColumnRenamed("folder", "_folder"),
+        "_folder", "left_semi")
+    columns = [c for c in data.columns if c != VERSION]
+    return kept.select(*columns)
