@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import exact_sum, round_money
+from cartlake.operators.relational import groups_having_more_than
 
 # Declared not-null checks: (table, column).
 NOT_NULL_CHECKS = [
@@ -134,7 +135,7 @@ def check_accepted_values(tables: TableLookup) -> DataFrame:
 
 def check_duplicate_orders(fct_orders: DataFrame) -> DataFrame:
     """Order ids (NULL as one value) occurring in more than one fact row."""
-    return fct_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    return groups_having_more_than(fct_orders, ["order_id"], 1, "row_count")
 
 
 def check_revenue_reconciles(fct_orders: DataFrame, items: DataFrame) -> DataFrame:

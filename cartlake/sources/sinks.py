@@ -111,13 +111,6 @@ def newest_partition_folders(spark: SparkSession, table_dir: str, partition_cols
     return newest.select(F.concat_ws("/", "version", "part").alias("folder"))
 
 
-def current_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str]) -> list[str]:
-    """Folders of the newest committed version of every partition (collected;
-    for inspection and tests)."""
-    return sorted(os.path.join(table_dir, r.folder)
-                  for r in newest_partition_folders(spark, table_dir, partition_cols).collect())
-
-
 def read_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str],
                     fmt: str = "parquet", schema=None) -> DataFrame:
     """The table as the newest committed version of each partition.
