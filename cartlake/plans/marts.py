@@ -16,6 +16,7 @@ from cartlake.functions.dates import age_years, date_parts, days_since, month_st
 from cartlake.functions.money import exact_mean, exact_sum, round_money, safe_ratio
 from cartlake.functions.status import status_group
 from cartlake.operators.relational import attach_rollup, share_of_partition
+from cartlake.operators.skew import hot_keys, left_join_dimension
 
 
 def as_of_date(as_of: dt.date | str | None) -> Column:
@@ -98,9 +99,10 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
     """One row per silver order row with calendar parts, status group, line
     totals (NULL without lines) and the buyer's name and place.
 
-    The buyer join matches the decimal text of the integer user id; a buyer
-    holding a large share of orders is split across tasks by adaptive skew
-    join handling.
+    The buyer join matches the decimal text of the integer user id.  Buyers
+    holding a large share of the orders are joined map-side against a
+    broadcast of their few profile rows (``cartlake.operators.skew``), so no
+    task receives all of one buyer's orders.
     """
     parts = date_parts("order_date")
     orders = stg_orders_df.select(
@@ -114,14 +116,15 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
         "status",
         status_group("status").alias("status_group"),
     )
-    with_totals = attach_rollup(orders, order_totals(items), ["order_id"])
     buyers = dim_customers_df.select(
         F.col("customer_id").alias("customer_id_str"),
         F.col("full_name").alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
     )
-    return attach_rollup(with_totals, buyers, ["customer_id_str"]).select(
+    hot = hot_keys(orders.select("customer_id_str"))
+    with_buyer = left_join_dimension(orders, buyers, ["customer_id_str"], hot)
+    return attach_rollup(with_buyer, order_totals(items), ["order_id"]).select(
         "order_id", "customer_id", "customer_id_str", "order_date", "order_year", "order_month",
         "order_day_of_week", "status", "status_group", "total_line_items", "total_quantity",
         "gross_order_total", "net_order_total", "total_discount_amount",

@@ -15,6 +15,7 @@ from cartlake.functions.money import exact_mean, exact_sum, finite_or_null, roun
 from cartlake.functions.text import lower_text
 from cartlake.operators.ranking import grouped_quantiles, quantile_scores
 from cartlake.operators.relational import rank_within
+from cartlake.operators.skew import hot_keys, join_dimension
 from cartlake.session import cut_lineage
 
 
@@ -70,7 +71,8 @@ def revenue_by_age_band(dim_customers: DataFrame, fct: DataFrame) -> DataFrame:
     """Customers, orders and net revenue by age band and gender.
 
     Order rows are first reduced to one row per (buyer, order) before they
-    meet the customer dimension.
+    meet the customer dimension; buyers with a large share of the orders are
+    joined map-side against a broadcast of their profile rows.
     """
     people = dim_customers.select(
         "customer_id",
@@ -80,7 +82,8 @@ def revenue_by_age_band(dim_customers: DataFrame, fct: DataFrame) -> DataFrame:
     per_order = fct.groupBy(F.col("customer_id_str").alias("customer_id"), "order_id").agg(
         exact_sum("net_order_total").alias("net")
     )
-    sales = per_order.join(people, "customer_id").groupBy("age_band", "gender").agg(
+    hot = hot_keys(fct.select(F.col("customer_id_str").alias("customer_id")))
+    sales = join_dimension(per_order, people, ["customer_id"], hot, "inner").groupBy("age_band", "gender").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum(F.col("net").cast("decimal(28,6)")).cast("double").alias("net_revenue"),
     )

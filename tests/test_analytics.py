@@ -183,3 +183,18 @@ def test_approximate_distinct_and_quantiles_by_month(spark, data_root):
         for p, v in ((0.5, q.p50), (0.9, q.p90), (0.99, q.p99)):
             below = sum(1 for x in vals if x < v)
             assert v in vals and abs(below - p * n) <= 0.01 * n + 1
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from cartlake.operators.skew import hot_keys, join_dimension
+    rng = random.Random(2)
+    # Made-up facts: key 1 holds about a third of the rows; some keys are NULL or unknown.
+    facts = [(i, 1 if rng.random() < 0.33 else rng.choice([None, 2, 3, 4, 99])) for i in range(3000)]
+    f = spark.createDataFrame(facts, "id long, k long").repartition(4)
+    d = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
+    hot = hot_keys(f.select("k"), share=0.2, fraction=0.5)
+    assert [r.k for r in hot.collect()] == [1]
+    for how in ("left", "inner"):
+        got = join_dimension(f, d, ["k"], hot, how)
+        plain = f.join(d, ["k"], how)
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
