@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a buyer with a
-third of all orders would make one task do a third of the work.  The rows of
-hot keys are therefore split off: hot keys are estimated from a sample of
-the key column (at most ``1 / share`` of them, so the list has a proven size
-bound and is broadcast), hot rows are joined map-side against a broadcast of
-just the matching dimension rows, and all other rows take an ordinary
-shuffle join.  The result is exactly the plain join; only the physical
-strategy depends on the sample.
+third of all orders would make one task do a third of the work.  Hot keys
+are estimated from a sample of the key column; at most ``1 / share`` values
+can qualify, so the list has a proven size bound and is broadcast.  Fact rows
+of a hot key get a salt in ``0 .. buckets - 1`` from a hash of their own
+columns (deterministic, so a recomputed task routes rows the same way); the
+dimension row of a hot key is repeated once per salt.  The join on (key,
+salt) then spreads each hot key over ``buckets`` tasks in a single pass over
+the facts.  The result is exactly the plain join.
 """
 
 from __future__ import annotations
@@ -15,8 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Default share of rows that makes a key hot, sampled fraction, seed and the
+# number of tasks a hot key is spread over.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.05
+HOT_KEY_SEED = 17
+HOT_KEY_BUCKETS = 32
 
-def hot_keys(keys: DataFrame, share: float = 0.01, fraction: float = 0.05, seed: int = 17) -> DataFrame:
+
+def hot_keys(keys: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
+             seed: int = HOT_KEY_SEED) -> DataFrame:
     """Non-NULL key values holding at least ``share`` of a sample of ``keys``.
 
     At most ``1 / share`` values can qualify, whatever the data size.
@@ -25,27 +34,32 @@ def hot_keys(keys: DataFrame, share: float = 0.01, fraction: float = 0.05, seed:
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    sampled = keys.sample(withReplacement=False, fraction=fraction, seed=seed).where(present)
+    sampled = keys if fraction >= 1.0 else keys.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled = sampled.where(present)
     total = sampled.count()
     counts = sampled.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") >= F.lit(max(share * total, 1.0))).select(*cols)
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame,
-                   how: str = "left") -> DataFrame:
-    """``facts JOIN dimension USING (keys)`` (inner or left) with hot keys joined map-side.
+                   how: str = "left", buckets: int = HOT_KEY_BUCKETS) -> DataFrame:
+    """``facts JOIN dimension USING (keys)`` (inner or left), hot keys salted.
 
     ``dimension`` must hold at most one row per key (a dimension table), so
-    its rows for the hot keys number at most the hot keys themselves.
+    the repeated rows number at most ``hot keys x buckets``.
     """
-    hot_b = F.broadcast(hot)
-    hot_facts = facts.join(hot_b, keys, "left_semi")
-    cold_facts = facts.join(hot_b, keys, "left_anti")
-    hot_dimension = dimension.join(hot_b, keys, "left_semi")
-    return hot_facts.join(F.broadcast(hot_dimension), keys, how).unionByName(
-        cold_facts.join(dimension, keys, how))
+    flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    fact_cols = [c for c in facts.columns if c not in keys]
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]) if fact_cols else F.lit(0), F.lit(buckets))
+    salted_facts = facts.join(flags, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
+    salted_dimension = dimension.join(flags, keys, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return salted_facts.join(salted_dimension, keys + ["_salt"], how).drop("_salt")
 
 
-def left_join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """``facts LEFT JOIN dimension USING (keys)`` with hot keys joined map-side."""
-    return join_dimension(facts, dimension, keys, hot, "left")
+def left_join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame,
+                        buckets: int = HOT_KEY_BUCKETS) -> DataFrame:
+    """``facts LEFT JOIN dimension USING (keys)`` with hot keys salted."""
+    return join_dimension(facts, dimension, keys, hot, "left", buckets)

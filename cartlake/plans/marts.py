@@ -100,9 +100,9 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
     totals (NULL without lines) and the buyer's name and place.
 
     The buyer join matches the decimal text of the integer user id.  Buyers
-    holding a large share of the orders are joined map-side against a
-    broadcast of their few profile rows (``cartlake.operators.skew``), so no
-    task receives all of one buyer's orders.
+    (and re-landed carts) holding a large share of the rows are joined
+    map-side against a broadcast of their few dimension rows
+    (``cartlake.operators.skew``), so no task receives all rows of one key.
     """
     parts = date_parts("order_date")
     orders = stg_orders_df.select(
@@ -122,9 +122,11 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
     )
-    hot = hot_keys(orders.select("customer_id_str"))
-    with_buyer = left_join_dimension(orders, buyers, ["customer_id_str"], hot)
-    return attach_rollup(with_buyer, order_totals(items), ["order_id"]).select(
+    hot_buyers = hot_keys(orders.select("customer_id_str"))
+    with_buyer = left_join_dimension(orders, buyers, ["customer_id_str"], hot_buyers)
+    # A cart landed very many times would make its order id hot as well.
+    hot_orders = hot_keys(orders.select("order_id"))
+    return left_join_dimension(with_buyer, order_totals(items), ["order_id"], hot_orders).select(
         "order_id", "customer_id", "customer_id_str", "order_date", "order_year", "order_month",
         "order_day_of_week", "status", "status_group", "total_line_items", "total_quantity",
         "gross_order_total", "net_order_total", "total_discount_amount",
