@@ -784,6 +784,48 @@ from records
 """
 
 
+
+def _quality_report_sql() -> str:
+    q = _checks()
+    declared = (
+        [(t, "not_null", c) for t, c in q.NOT_NULL_CHECKS] + [(t, "unique", c) for t, c in q.UNIQUE_CHECKS]
+        + [(t, "accepted_values", c) for t, c, _ in q.ACCEPTED_VALUES_CHECKS]
+        + [(t, "expression", c) for t, c, _ in q.EXPRESSION_CHECKS]
+    )
+    values = ", ".join(f"('{t}', '{k}', '{c}')" for t, k, c in declared)
+    warn = " or ".join(
+        f"(check_type = '{k}' and table_name = '{t}' and column_name = '{c}')" for k, t, c in sorted(q.WARN_CHECKS))
+    return f"""
+with {_ACCEPTED},
+counted as (
+    select table_name, 'not_null' as check_type, column_name, failures from ({_not_null_sql()})
+    union all
+    select table_name, 'unique', column_name, count(*) from ({_unique_sql()}) group by 1, 3
+    union all
+    select table_name, 'accepted_values', column_name, count(*) from ({_accepted_sql()}) group by 1, 3
+    union all
+    select table_name, 'expression', column_name, failures from ({_expression_sql()})
+),
+graded as (
+    select d.table_name, d.check_type, d.column_name, cast(coalesce(c.failures, 0) as bigint) as failures
+    from (values {values}) as d(table_name, check_type, column_name)
+    left join counted c on c.table_name = d.table_name and c.check_type = d.check_type and c.column_name = d.column_name
+    union all
+    select 'fct_orders', 'duplicate_orders', null, (select count(*) from ({CHECK_DUPLICATE_ORDERS}))
+    union all
+    select 'fct_orders', 'revenue_reconciles', null, (select count(*) from ({CHECK_REVENUE_RECONCILES}))
+    union all
+    select 'streaming_orders', 'stream_amounts', null,
+           (select count(*) from accepted where amount is null or amount <= 0 or customer_id is null or product_id is null)
+)
+select table_name, check_type, column_name,
+       case when {warn} then 'warn' else 'error' end as severity,
+       failures,
+       case when failures = 0 then 'pass' when {warn} then 'warn' else 'fail' end as result
+from graded
+"""
+
+
 _SILVER = ["stg_orders", "stg_products", "cart_elements", "int_order_items"]
 _GOLD = ["stg_orders", "stg_products", "stg_customers", "cart_elements", "int_order_items", "dim_customers"]
 
@@ -836,6 +878,7 @@ QUERY_SQL = {
     "check_duplicate_orders": with_models(CHECK_DUPLICATE_ORDERS, _ALL),
     "check_revenue_reconciles": with_models(CHECK_REVENUE_RECONCILES, _ALL),
     "check_stream_amounts": CHECK_STREAM_AMOUNTS,
+    "quality_report": with_models(_quality_report_sql(), _ALL),
     "stream_order_events": STREAM_ORDER_EVENTS,
     "stream_rejected_messages": STREAM_REJECTED_MESSAGES,
     "stream_dedup_messages": STREAM_DEDUP_MESSAGES,
