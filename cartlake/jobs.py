@@ -89,19 +89,20 @@ def uncatalogued_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 # Quality ------------------------------------------------------------------------------
 
 def _stored_models(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> ShopModels:
-    """The models, each built once and stored under a fresh work folder."""
+    """The models, each built once and stored under a fresh work folder (the
+    named ones only; line items feed several models and are the costliest)."""
     return _models(spark, base_dir).store(work_dir(spark, "models"), names)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL counts of the 26 declared not-null columns."""
-    m = _models(spark, base_dir)
+    m = _stored_models(spark, base_dir, ["int_order_items"])
     return quality.check_not_null(m.table)
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated values of the 11 declared unique columns."""
-    m = _models(spark, base_dir)
+    m = _stored_models(spark, base_dir, ["int_order_items"])
     return quality.check_unique(m.table)
 
 
@@ -113,7 +114,7 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows breaking the six declared range rules."""
-    m = _models(spark, base_dir)
+    m = _stored_models(spark, base_dir, ["int_order_items"])
     return quality.check_expression(m.table)
 
 

@@ -28,7 +28,9 @@ def hot_keys(keys: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HO
              seed: int = HOT_KEY_SEED) -> DataFrame:
     """Non-NULL key values holding at least ``share`` of a sample of ``keys``.
 
-    At most ``1 / share`` values can qualify, whatever the data size.
+    At most ``1 / share`` values can qualify, whatever the data size, so
+    they are collected and returned as a small local table: the join that
+    uses them does not run the sample again.
     """
     cols = keys.columns
     present = F.lit(True)
@@ -38,7 +40,9 @@ def hot_keys(keys: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HO
     sampled = sampled.where(present)
     total = sampled.count()
     counts = sampled.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= F.lit(max(share * total, 1.0))).select(*cols)
+    # The counts add up to the total, so at most 1 / share keys pass.
+    rows = counts.where(F.col("_n") >= F.lit(max(share * total, 1.0))).select(*cols).collect()
+    return keys.sparkSession.createDataFrame(rows, keys.select(*cols).schema)
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame,
