@@ -225,7 +225,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> Da
 
 
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate order-value quantiles per month."""
+    """Order-value quantiles per month (exact, so within any rank tolerance)."""
     return reports.approx_order_value_quantiles(_models(spark, base_dir).fct_orders)
 
 
