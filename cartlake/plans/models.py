@@ -75,14 +75,16 @@ class ShopModels:
 
     BUILD_ORDER = ["stg_orders", "stg_products", "stg_customers", "int_order_items", "quarantine",
                    "dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]
+    # The models the checks read: every one but the quarantine.
+    CHECKED = [n for n in BUILD_ORDER if n != "quarantine"]
 
     def store(self, root: str, names: list[str] | None = None) -> "ShopModels":
-        """Build the named models (default: all) once each and store them as
-        tables under ``root``; later reads, including downstream models, use
+        """Build the named models (default: all the checked ones) once each and
+        store them as tables under ``root``; later reads, including downstream models, use
         the stored tables instead of recomputing their inputs.  This also
         cuts the lineage, so a lost executor never recomputes from raw JSON.
         """
-        wanted = set(names or self.BUILD_ORDER)
+        wanted = set(names or self.CHECKED)
         for name in self.BUILD_ORDER:
             if name in wanted:
                 self.__dict__[name] = sinks.store_table(getattr(self, name), os.path.join(root, name))
