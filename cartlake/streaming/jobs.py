@@ -47,8 +47,13 @@ def configure_streaming(spark: SparkSession) -> SparkSession:
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet message files of ``folder`` (optionally matching a glob)."""
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream the Parquet message files of ``folder`` (optionally matching a glob).
+
+    A backlog is read in micro-batches of at most ``max_files_per_trigger``
+    files (also under an available-now trigger), so catching up after a pause
+    never builds one unbounded batch.
+    """
     configure_streaming(spark)
     reader = spark.readStream.schema(ORDER_MESSAGES)
     if file_glob:
