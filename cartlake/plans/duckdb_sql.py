@@ -568,13 +568,13 @@ EXPRESSION_SQL = {
 }
 
 
-def _checks():
+def _quality():
     from cartlake.plans import quality
     return quality
 
 
 def _not_null_sql() -> str:
-    q = _checks()
+    q = _quality()
     return " union all ".join(
         f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {c} is null) as failures from {t}"
         for t, c in q.NOT_NULL_CHECKS
@@ -582,7 +582,7 @@ def _not_null_sql() -> str:
 
 
 def _unique_sql() -> str:
-    q = _checks()
+    q = _quality()
     return " union all ".join(
         f"select '{t}' as table_name, '{c}' as column_name, cast({c} as varchar) as value, count(*) as occurrences "
         f"from {t} where {c} is not null group by {c} having count(*) > 1"
@@ -591,7 +591,7 @@ def _unique_sql() -> str:
 
 
 def _accepted_sql() -> str:
-    q = _checks()
+    q = _quality()
     return " union all ".join(
         f"select '{t}' as table_name, '{c}' as column_name, {c} as value, count(*) as occurrences from {t} "
         f"where {c} is not null and {c} not in ({', '.join(repr(v) for v in values)}) group by {c}"
@@ -600,7 +600,7 @@ def _accepted_sql() -> str:
 
 
 def _expression_sql() -> str:
-    q = _checks()
+    q = _quality()
     return " union all ".join(
         f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where not ({EXPRESSION_SQL[(t, c)]})) as failures from {t}"
         for t, c, _ in q.EXPRESSION_CHECKS
@@ -786,7 +786,7 @@ from records
 
 
 def _quality_report_sql() -> str:
-    q = _checks()
+    q = _quality()
     declared = (
         [(t, "not_null", c) for t, c in q.NOT_NULL_CHECKS] + [(t, "unique", c) for t, c in q.UNIQUE_CHECKS]
         + [(t, "accepted_values", c) for t, c, _ in q.ACCEPTED_VALUES_CHECKS]
