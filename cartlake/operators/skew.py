@@ -4,11 +4,13 @@ A shuffle join sends every row of a key to one task, so a buyer with a
 third of all orders would make one task do a third of the work.  Hot keys
 are estimated from a sample of the key column; at most ``1 / share`` values
 can qualify, so the list has a proven size bound and is broadcast.  Fact rows
-of a hot key get a salt in ``0 .. buckets - 1`` from a hash of their own
-columns (deterministic, so a recomputed task routes rows the same way); the
-dimension row of a hot key is repeated once per salt.  The join on (key,
-salt) then spreads each hot key over ``buckets`` tasks in a single pass over
-the facts.  The result is exactly the plain join.
+of a hot key get a salt in ``0 .. buckets - 1`` from their position in the
+input, so even identical copies of one row are spread; the dimension row of
+a hot key is repeated once per salt.  The join on (key, salt) then spreads
+each hot key over ``buckets`` tasks in a single pass over the facts.  The
+result is exactly the plain join whatever the salts are; Spark treats the
+position as nondeterministic and re-runs the whole stage if a shuffle output
+is lost, so a retry cannot mix two salt assignments.
 """
 
 from __future__ import annotations
@@ -53,8 +55,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot:
     the repeated rows number at most ``hot keys x buckets``.
     """
     flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
-    fact_cols = [c for c in facts.columns if c not in keys]
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]) if fact_cols else F.lit(0), F.lit(buckets))
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     salted_facts = facts.join(flags, keys, "left").withColumn(
         "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
     salted_dimension = dimension.join(flags, keys, "left").withColumn(

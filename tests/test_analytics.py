@@ -198,3 +198,28 @@ def test_hot_key_join_equals_plain_join(spark):
         got = join_dimension(f, d, ["k"], hot, how)
         plain = f.join(d, ["k"], how)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_hot_key_of_identical_copies_is_spread(spark):
+    from cartlake.operators.skew import hot_keys, join_dimension
+    # Made-up facts: one row copied many times makes its key hot.
+    facts = [(1, "same")] * 2000 + [(k, "other") for k in range(2, 200)]
+    f = spark.createDataFrame(facts, "k long, v string").repartition(4)
+    d = spark.createDataFrame([(k, f"n{k}") for k in range(1, 200)], "k long, name string")
+    hot = hot_keys(f.select("k"), share=0.1, fraction=1.0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = join_dimension(f, d, ["k"], hot, "left", buckets=8)
+        assert joined.exceptAll(f.join(d, ["k"], "left")).count() == 0
+        per_task = joined.where("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(per_task) > 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
