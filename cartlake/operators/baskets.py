@@ -33,11 +33,31 @@ def _frequent_members(basket: DataFrame, support: DataFrame, min_orders: int) ->
     return basket.join(frequent, "product_id", "left_semi")
 
 
-def basket_pairs(members: DataFrame) -> DataFrame:
-    """(order_id, a, b) for products a < b of the same basket."""
-    left = members.select("order_id", F.col("product_id").alias("a"))
-    right = members.select("order_id", F.col("product_id").alias("b"))
-    return left.join(right, "order_id").where(F.col("a") < F.col("b"))
+# Baskets with more frequent members than this are split over several tasks.
+BIG_BASKET = 1000
+BIG_BASKET_BUCKETS = 32
+
+
+def basket_pairs(members: DataFrame, big_basket: int = BIG_BASKET, buckets: int = BIG_BASKET_BUCKETS) -> DataFrame:
+    """(order_id, a, b) for products a < b of the same basket.
+
+    A basket of k members has k(k-1)/2 pairs.  Baskets above ``big_basket``
+    members are salted: their left-hand members are spread over ``buckets``
+    salts and their right-hand members repeated per salt, so one huge basket
+    is paired by many tasks instead of one.
+    """
+    sizes = members.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    big = sizes.where(F.col("_size") > big_basket).select("order_id", F.lit(True).alias("_big"))
+    flagged = members.join(big, "order_id", "left")
+    left = flagged.select(
+        "order_id", F.col("product_id").alias("a"),
+        F.when(F.col("_big"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0))
+        .cast("int").alias("_salt"))
+    right = flagged.select(
+        "order_id", F.col("product_id").alias("b"),
+        F.explode(F.when(F.col("_big"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+        .alias("_salt"))
+    return left.join(right, ["order_id", "_salt"]).where(F.col("a") < F.col("b")).select("order_id", "a", "b")
 
 
 def co_purchase_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:

@@ -223,3 +223,13 @@ def test_hot_key_of_identical_copies_is_spread(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_big_baskets_pair_like_small_ones(spark):
+    from cartlake.operators.baskets import basket_pairs
+    # Made-up baskets: one with 60 members (big for this test), several small ones.
+    members = [(1, p) for p in range(60)] + [(o, p) for o in range(2, 40) for p in range(o % 5 + 1)]
+    df = spark.createDataFrame(members, "order_id long, product_id long")
+    got = basket_pairs(df, big_basket=10, buckets=4)
+    expected = [(o, a, b) for o, a in members for o2, b in members if o == o2 and a < b]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
