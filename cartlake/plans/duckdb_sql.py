@@ -826,6 +826,23 @@ from graded
 """
 
 
+
+# Single steps ------------------------------------------------------------------------
+
+STEP_SQL = {
+    "trim_text": f"select product_id, title, {_trim('title')} as trimmed from raw_products",
+    "lower_text": f"select order_id, status, lower({_trim('status')}) as normalised from raw_orders",
+    "title_case": f"""select customer_id, first_name, last_name, city, {_title('first_name')} as first_titled,
+                      {_title('last_name')} as last_titled, {_title('city')} as city_titled from raw_customers""",
+    "timestamp_to_date": f"select order_id, \"date\", {_utc_date('\"date\"')} as order_date from raw_orders",
+    "project_rename": "select product_id, title, image as image_url, price as list_price from raw_products",
+    "drop_null_keys": "select * from raw_orders where order_id is not null and user_id is not null",
+    "scan_table": "select * from raw_orders",
+    "strict_cast": f"""select order_id, cast(user_id as varchar) as user_id_text, {_utc_date('\"date\"')} as order_date
+                       from raw_orders""",
+}
+
+
 _SILVER = ["stg_orders", "stg_products", "cart_elements", "int_order_items"]
 _GOLD = ["stg_orders", "stg_products", "stg_customers", "cart_elements", "int_order_items", "dim_customers"]
 
@@ -892,4 +909,30 @@ QUERY_SQL = {
     "load_raw_customers": LOAD_RAW_CUSTOMERS,
     "land_daily_files": LAND_DAILY_FILES,
     "load_orders_date_scoped": LOAD_ORDERS_DATE_SCOPED,
+    **STEP_SQL,
+    "status_group": with_models("""select order_id, status,
+        case when status in ('delivered', 'shipped') then 'completed'
+             when status in ('cancelled', 'returned') then 'failed' else 'in_progress' end as status_group
+        from stg_orders""", ["stg_orders"]),
+    "full_name": with_models("select customer_id, first_name, last_name, full_name from stg_customers",
+                             ["stg_customers"]),
+    "date_parts": with_models("""select order_id, order_date, cast(year(order_date) as bigint) as year,
+        cast(month(order_date) as bigint) as month, cast(dayofweek(order_date) + 1 as bigint) as day_of_week
+        from stg_orders""", ["stg_orders"]),
+    "month_start": with_models("select order_id, order_date, cast(date_trunc('month', order_date) as date) as month_start "
+                               "from int_order_items", _SILVER),
+    "discounted_total": with_models("""select order_id, product_id, unit_price, quantity, discount_pct,
+        discounted_line_total from int_order_items""", _SILVER),
+    "fill_defaults": with_models("""select order_id, product_id, discount_pct, product_category,
+        coalesce(discount_pct, 0.0) as discount_or_zero, coalesce(product_category, 'unknown') as category_or_unknown
+        from int_order_items""", _SILVER),
+    "share_of_partition": with_models("""select month_start, product_category, net_revenue, pct_of_monthly_revenue
+        from mart_revenue_by_category""", _SILVER + ["mart_revenue_by_category"]),
+    "safe_ratio": with_models("""select month_start, product_category, net_revenue, units_sold,
+        net_revenue / nullif(units_sold, 0) as revenue_per_unit from mart_revenue_by_category""",
+                              _SILVER + ["mart_revenue_by_category"]),
+    "join_on_cast_key": with_models("""select o.order_id, o.user_id, c.customer_id, c.full_name
+        from stg_orders o left join stg_customers c on cast(o.user_id as varchar) = c.customer_id""",
+                                    ["stg_orders", "stg_customers"]),
+    "explode_line_items": with_models("select * from cart_elements", ["stg_orders", "cart_elements"]),
 }

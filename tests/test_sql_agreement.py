@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from cartlake import jobs
+from cartlake import jobs, steps
 from cartlake.plans.duckdb_sql import QUERY_SQL
 from tests import compare
 
@@ -21,7 +21,8 @@ FOLDERS = ["odd", "sf0.01"]
 def test_job_matches_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     con = compare.duck(base)
-    df = getattr(jobs, name)(spark, base)
+    job = getattr(jobs, name, None) or getattr(steps, name)
+    df = job(spark, base)
     columns, spark_only, sql_only = compare.diff(df, con, QUERY_SQL[name], json_columns=("products", "element"))
     assert not spark_only and not sql_only, (
         f"{name}: {sum(spark_only.values())} rows only in Spark, {sum(sql_only.values())} only in SQL; "
