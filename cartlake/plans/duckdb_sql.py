@@ -843,6 +843,25 @@ STEP_SQL = {
 }
 
 
+
+def _components_sql() -> str:
+    """Connected components of the co-purchase pairs by recursive reachability
+    (quadratic in a component's size; meant for test-sized tables)."""
+    models = ",\n".join(f"{m} as ({MODEL_SQL[m]})" for m in ["stg_orders", "stg_products", "cart_elements", "int_order_items"])
+    return f"""
+with recursive {models},
+pairs as ({PRODUCT_CO_PURCHASE_PAIRS}),
+edges as (select product_a as u, product_b as v from pairs union select product_b, product_a from pairs),
+reach(node, other) as (
+    select u, v from edges
+    union
+    select r.node, e.v from reach r join edges e on r.other = e.u
+)
+select node as product_id, least(node, min(other)) as component_id, count(distinct other) as component_size
+from reach group by node
+"""
+
+
 _SILVER = ["stg_orders", "stg_products", "cart_elements", "int_order_items"]
 _GOLD = ["stg_orders", "stg_products", "stg_customers", "cart_elements", "int_order_items", "dim_customers"]
 
@@ -910,6 +929,7 @@ QUERY_SQL = {
     "land_daily_files": LAND_DAILY_FILES,
     "load_orders_date_scoped": LOAD_ORDERS_DATE_SCOPED,
     **STEP_SQL,
+    "co_purchase_components": _components_sql(),
     "status_group": with_models("""select order_id, status,
         case when status in ('delivered', 'shipped') then 'completed'
              when status in ('cancelled', 'returned') then 'failed' else 'in_progress' end as status_group
