@@ -930,6 +930,26 @@ QUERY_SQL = {
     "load_orders_date_scoped": LOAD_ORDERS_DATE_SCOPED,
     **STEP_SQL,
     "co_purchase_components": _components_sql(),
+    "customer_order_stats": with_models("""select cast(user_id as varchar) as customer_id,
+        count(distinct order_id) as total_orders, min(order_date) as first_order_date,
+        max(order_date) as latest_order_date from stg_orders group by 1""", ["stg_orders"]),
+    "product_sales_stats": with_models(f"""select product_id, count(distinct order_id) as orders_containing_product,
+        sum(quantity) as total_units_sold, {_r2(_xsum('discounted_line_total'))} as total_revenue,
+        {_r2(_xmean('unit_price'))} as avg_selling_price, {_r2(_xmean('discount_pct'))} as avg_discount_pct
+        from int_order_items group by product_id""", _SILVER),
+    "order_totals": with_models(f"""select order_id, count(*) as total_line_items, sum(quantity) as total_quantity,
+        {_r2(_xsum('line_total'))} as gross_order_total, {_r2(_xsum('discounted_line_total'))} as net_order_total,
+        {_r2(_xsum('line_total') + ' - ' + _xsum('discounted_line_total'))} as total_discount_amount
+        from int_order_items group by order_id""", _SILVER),
+    "age_years": with_models("""select customer_id, date_of_birth,
+        cast(year(current_date) - year(date_of_birth) as bigint) as age_years from stg_customers""", ["stg_customers"]),
+    "days_since": with_models("""select customer_id, registered_at,
+        cast(current_date - cast(timezone('UTC', registered_at) as date) as bigint) as days_since_registration
+        from stg_customers""", ["stg_customers"]),
+    "abs_difference": with_models(f"""select f.order_id, f.net_order_total, c.calculated_total,
+        abs(f.net_order_total - c.calculated_total) as gap
+        from fct_orders f join (select order_id, {_r2(_xsum('discounted_line_total'))} as calculated_total
+                                from int_order_items group by 1) c on f.order_id = c.order_id""", _ALL),
     "status_group": with_models("""select order_id, status,
         case when status in ('delivered', 'shipped') then 'completed'
              when status in ('cancelled', 'returned') then 'failed' else 'in_progress' end as status_group
