@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+import cartlake
 from cartlake.session import configure, work_dir
 
 ARROW_ROWS = 1000
@@ -19,7 +21,12 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings of the text jobs."""
+    """Session settings of the text jobs.
+
+    Functions that run in tasks are sent with the tasks, so executors need no
+    copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(cartlake)
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     return spark
