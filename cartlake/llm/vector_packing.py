@@ -14,7 +14,7 @@ packs the rows that it reads, so nothing is shuffled.
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,50 +95,79 @@ def pack_examples(examples: DataFrame, id_col: str = "conv_id", tokens_col: str
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer that never joins text across white space.
+    """Token ids of texts, for a lower-casing tokenizer that never joins text across white space.
 
     Each distinct word is tokenized once and its ids are looked up afterwards.
-    The table of words starts anew when it has grown to ``most`` words.
+    Words of letters alone are tokenized many at a time: each ends with a token
+    that marks a word's end.  The table of words starts anew when it is full.
     ``model`` is the tokenizer's JSON text.
     """
 
-    SEPARATORS = re.compile(r"[\x1c-\x1f]")
-    """White space to ``str.split``, but not to the tokenizer."""
-    WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-    MOST_IDS = 8_000_000
+    MOST_WORDS, MOST_IDS = 400_000, 8_000_000
+    AT_ONCE = 1000
 
-    def __init__(self, model: str, most: int = 300_000):
-        self.tokenizer, self.most = Tokenizer.from_str(model), most
+    def __init__(self, model: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_str(model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: vocabulary[f"{mark.decode()}</w>"] for mark in (b".", b",")}
         self._restart()
 
     def _restart(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    def _add(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
-        self.ids = np.append(self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum())))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ids = np.append(self.ids, ids)
+
+    def _learn_each(self, words: list[bytes]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        self._add(words, np.array([i for ids in found for i in ids], np.uint32), np.array([*map(len, found)], np.int64))
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), self.AT_ONCE):
+            part = words[at:at + self.AT_ONCE]
+            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(part):
+                self._add(part, ids, np.diff(ends, prepend=0))
+            else:
+                self._learn_each(part)
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = {w for w in words if w[-1:] in self.marks and w[:-1].decode().lower().isalpha()}
+        plain = (words - marked) | ({w[:-1] for w in marked} - self.known.keys())
+        letters = {w for w in plain if w.decode().lower().isalpha()}
+        self._learn_letters(sorted(letters))
+        self._learn_each(sorted(plain - letters))
+        if marked:  # a mark after letters is a token of its own
+            ordered = sorted(marked)
+            ids, lengths = self._look_up([w[:-1] for w in ordered])
+            self._add(ordered, np.insert(ids, np.cumsum(lengths), [self.marks[w[-1:]] for w in ordered]), lengths + 1)
+
+    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and each word's number of ids."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        lengths = self.lengths[at]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(int(lengths.sum()))], lengths
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        words = [t.split() if not self.SEPARATORS.search(t) else self.WORD.findall(t) for t in texts]
-        if len(self.known) > self.most or len(self.ids) > self.MOST_IDS:
+        # Lower case makes words repeat, but could turn "<|...|>" into a special token.
+        words = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
+        if len(self.known) > self.MOST_WORDS or len(self.ids) > self.MOST_IDS:
             self._restart()
-        new = {w for ws in words for w in ws} - self.known.keys()
+        new = set().union(*words) - self.known.keys()
         if new:
-            self._learn(sorted(new))
-        out = []
-        for ws in words:
-            at = np.fromiter(map(self.known.__getitem__, ws), np.int64, len(ws))
-            lengths = self.lengths[at]
-            before = np.cumsum(lengths) - lengths
-            out.append(self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(int(lengths.sum()))])
-        return out
+            self._learn(new)
+        return [self._look_up(ws)[0] for ws in words]
 
 
 class TextPacker:
