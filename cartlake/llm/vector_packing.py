@@ -94,6 +94,10 @@ def pack_examples(examples: DataFrame, id_col: str = "conv_id", tokens_col: str
     return rows.mapInArrow(pack, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, sequence_id long, offset long")
 
 
+def _is_letters(word: bytes) -> bool:
+    return word.isalpha() or word.decode().lower().isalpha()
+
+
 class WordTokenizer:
     """Token ids of texts, for a lower-casing tokenizer that never joins text across white space.
 
@@ -126,30 +130,39 @@ class WordTokenizer:
         self.lengths = np.append(self.lengths, lengths)
         self.ids = np.append(self.ids, ids)
 
-    def _learn_each(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self._add(words, np.array([i for ids in found for i in ids], np.uint32), np.array([*map(len, found)], np.int64))
+    def _encode_each(self, words: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
 
     def _learn_letters(self, words: list[bytes]) -> None:
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), self.AT_ONCE):
             part = words[at:at + self.AT_ONCE]
-            ids = np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(part):
-                self._add(part, ids, np.diff(ends, prepend=0))
-            else:
-                self._learn_each(part)
+            ids.append(np.array(self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32))
+            lengths.append(np.diff(np.flatnonzero(self.closes[ids[-1]]) + 1, prepend=0))
+            if len(lengths[-1]) != len(part):
+                each = self._encode_each(part)
+                ids[-1] = np.array([i for found in each for i in found], np.uint32)
+                lengths[-1] = np.array([*map(len, each)], np.int64)
+        self._add(words, np.concatenate(ids), np.concatenate(lengths))
 
     def _learn(self, words: set[bytes]) -> None:
-        marked = {w for w in words if w[-1:] in self.marks and w[:-1].decode().lower().isalpha()}
-        plain = (words - marked) | ({w[:-1] for w in marked} - self.known.keys())
-        letters = {w for w in plain if w.decode().lower().isalpha()}
-        self._learn_letters(sorted(letters))
-        self._learn_each(sorted(plain - letters))
+        letters, marked, others = set(), [], []
+        for word in words:
+            if _is_letters(word):
+                letters.add(word)
+            elif word[-1:] in self.marks and _is_letters(word[:-1]):
+                marked.append(word)
+                if word[:-1] not in self.known:
+                    letters.add(word[:-1])
+            else:
+                others.append(word)
+        self._learn_letters(list(letters))
+        if others:
+            each = self._encode_each(others)
+            self._add(others, np.array([i for ids in each for i in ids], np.uint32), np.array([*map(len, each)], np.int64))
         if marked:  # a mark after letters is a token of its own
-            ordered = sorted(marked)
-            ids, lengths = self._look_up([w[:-1] for w in ordered])
-            self._add(ordered, np.insert(ids, np.cumsum(lengths), [self.marks[w[-1:]] for w in ordered]), lengths + 1)
+            ids, lengths = self._look_up([w[:-1] for w in marked])
+            self._add(marked, np.insert(ids, np.cumsum(lengths), [self.marks[w[-1:]] for w in marked]), lengths + 1)
 
     def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of known words one after another, and each word's number of ids."""
@@ -164,7 +177,7 @@ class WordTokenizer:
         words = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
         if len(self.known) > self.MOST_WORDS or len(self.ids) > self.MOST_IDS:
             self._restart()
-        new = set().union(*words) - self.known.keys()
+        new = set().union(*words).difference(self.known)
         if new:
             self._learn(new)
         return [self._look_up(ws)[0] for ws in words]
@@ -285,7 +298,7 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc
                                     "ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-SLICE = 250
+SLICE = 500
 """Texts that are tokenized and packed together."""
 
 
