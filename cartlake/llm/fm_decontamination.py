@@ -23,11 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.storage import corpus_table, store
+from cartlake.llm.words import ALPHANUMERIC, WordReader, Words, shards_of, text_buffer
 
 PHRASE_WORDS = 13
-SHARD_BYTES = 8 << 20
-"""Text that one index covers; a longer document has an index of its own."""
-
 BLOCK_BYTES = 64 << 20
 """Text of test items that is sent to the tasks at once; more items take further passes."""
 
@@ -36,66 +34,6 @@ HIT_SHARE = 20
 
 SAMPLE_EVERY = 8
 
-# Letters keep their value in lower case; digits and bytes above ASCII are word characters too.
-FOLDED = np.arange(256, dtype=np.uint8)
-FOLDED[65:91] += 32
-IN_WORD = np.zeros(256, bool)
-for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
-    IN_WORD[_first:_last + 1] = True
-BYTE_CODES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)[FOLDED]
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-@dataclass
-class Words:
-    """Words of several texts: 64-bit codes, byte ranges, and the text that each lies in."""
-
-    codes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    texts: np.ndarray
-
-
-class WordReader:
-    """Finds and codes the words of texts that lie one after another in one buffer."""
-
-    def __init__(self) -> None:
-        self.powers = self.inverses = np.zeros(0, np.uint64)
-
-    def read(self, data: np.ndarray, bounds: np.ndarray) -> Words:
-        """``bounds`` holds the start of each text in ``data`` and the end of the last."""
-        if len(data) >= len(self.powers):
-            self.powers, self.inverses = _powers(BASE, len(data) + 1), _powers(BASE_INVERSE, len(data) + 1)
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = IN_WORD[data]
-        cut = np.zeros(len(data) + 1, bool)
-        cut[bounds - bounds[0]] = True
-        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-        ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * self.powers[:len(data)], out=sums[1:])
-        codes = (sums[ends] - sums[starts]) * self.inverses[starts]
-        return Words(codes, starts, ends, np.searchsorted(bounds - bounds[0], starts, "right") - 1)
-
-
-def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string array and the bounds of its texts; NULL is empty."""
-    if not len(texts):
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    texts = texts.fill_null("")
-    wide = pa.types.is_large_string(texts.type)
-    bounds = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)[
-        texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    return (np.zeros(0, np.uint8) if data is None else np.frombuffer(data, np.uint8)), bounds
-
 
 @dataclass
 class Phrases:
@@ -109,7 +47,7 @@ class Phrases:
     @classmethod
     def of(cls, names: list[str | None], texts: list[str | None], words: int = PHRASE_WORDS) -> Phrases:
         data, bounds = text_buffer(pa.array(texts, pa.large_string()))
-        read = WordReader().read(data[bounds[0]:bounds[-1]], bounds)
+        read = WordReader(ALPHANUMERIC).read(data[bounds[0]:bounds[-1]], bounds)
         vocabulary = np.unique(read.codes)
         numbers = np.searchsorted(vocabulary, read.codes) + 1
         edges = np.searchsorted(read.texts, np.arange(len(texts) + 1))
@@ -274,16 +212,6 @@ FOUND_SCHEMA = ("n_words long, n_hit long, items array<string>, "
                 "words array<struct<start:long,end:long>>, spans array<struct<start:long,end:long>>")
 
 
-def shards_of(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of ``texts`` of about ``SHARD_BYTES`` each."""
-    bounds = text_buffer(texts)[1]
-    first = 0
-    while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_BYTES, "right")) - 1)
-        yield texts.slice(first, end - first)
-        first = end
-
-
 def find_phrases(docs: DataFrame, phrases: Phrases) -> DataFrame:
     """``docs`` (an id and a text) with the columns of ``FOUND``.
 
@@ -293,7 +221,7 @@ def find_phrases(docs: DataFrame, phrases: Phrases) -> DataFrame:
     key, kind = docs.columns[0], docs.schema[0].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, wanted = WordReader(), Phrases(**sent.value)
+        reader, wanted = WordReader(ALPHANUMERIC), Phrases(**sent.value)
         for batch in batches:
             done = 0
             for texts in shards_of(batch.column(1)):
