@@ -42,6 +42,9 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 ESTIMATE_ERRORS = 5
 """Standard errors by which an estimate may lie below the least similarity."""
 
+MOST_SENT = 1_000_000
+"""Numbers of candidates, of 8 bytes each, that are sent to every task."""
+
 CODE_BYTES = 6
 """Bytes that are kept of a shingle's hash in a stored set."""
 
@@ -171,10 +174,21 @@ def _differing(one: str, other: str) -> Column:
     return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
-def link_classes(classes: DataFrame, similarity: int) -> DataFrame:
+def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored rows of ``sets`` for ``nodes`` alone.
+
+    A list of nodes within ``MOST_SENT`` goes to every task, which spares a
+    shuffle of all sets; a longer one is joined by shuffling both.
+    """
+    few = nodes.count() <= MOST_SENT
+    return store(sets.join(F.broadcast(nodes) if few else nodes, "node", "left_semi"), "sets")
+
+
+def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> DataFrame:
     """(node, component) of the classes that are linked to another one.
 
-    ``classes`` are stored rows with ``node``, ``bands``, ``sketch`` and ``codes``.
+    ``classes`` are stored rows with ``node``, ``bands`` and ``sketch``, and
+    ``all_sets`` stored rows with ``node`` and ``codes``.
     """
     most = most_differing_bits(similarity / 100)
     sketches = classes.select("node", "sketch")
@@ -184,6 +198,7 @@ def link_classes(classes: DataFrame, similarity: int) -> DataFrame:
                                         F.count("*").alias("n")) \
         .where("n > 1").select("key", F.col("m").bitwiseXOR(F.col("key")).alias("pivot"))
     shared = store(buckets.join(pivots, "key"), "bands")
+    sets = sets_of(store(shared.select("node").distinct(), "candidates"), all_sets)
 
     def sketched(pairs: DataFrame) -> DataFrame:
         return (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
@@ -194,7 +209,7 @@ def link_classes(classes: DataFrame, similarity: int) -> DataFrame:
         F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()), "stars")
     # Each class with its most similar pivot first: most other candidates are then in one component.
     nearest = stars.groupBy("a").agg(F.min_by("b", "bits").alias("b"))
-    links = store(confirm(nearest, classes, similarity), "links")
+    links = store(confirm(nearest, sets, similarity), "links")
     joined = connected_components(links, "a", "b")
 
     def across(pairs: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def link_classes(classes: DataFrame, similarity: int) -> DataFrame:
         return (pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
                 .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
 
-    links = links.unionByName(store(confirm(across(stars), classes, similarity), "links"))
+    links = links.unionByName(store(confirm(across(stars), sets, similarity), "links"))
     joined = connected_components(links, "a", "b")
 
     # What is left: bands over several components.  Their pivots' components hold most of a large group.
@@ -220,7 +235,7 @@ def link_classes(classes: DataFrame, similarity: int) -> DataFrame:
                     & ((F.col("own_b") == F.col("main_b")) | (F.col("a") < F.col("b")))
                     & (_differing("sketch_a", "sketch_b") <= most)).select("a", "b").distinct()
     untried = rest.join(stars.select("a", "b"), ["a", "b"], "left_anti")
-    links = links.unionByName(store(confirm(untried, classes, similarity), "links"))
+    links = links.unionByName(store(confirm(untried, sets, similarity), "links"))
     return connected_components(links, "a", "b")
 
 
@@ -232,11 +247,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` marks that document.  A NULL or empty text has no shingles and is
     linked with nothing.  Rows that repeat an id are compared by their own texts.
     """
-    sketched = store(sketch_documents(docs, id_col, text_col, shingle_words), "sketches")
+    sketched = store(sketch_documents(docs, id_col, text_col, shingle_words)
+                     .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # A class goes by the number of one of its rows, whose stored set stands for all.
     classes = store(sketched.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(id_col).alias("first"), *(F.any_value(c).alias(c) for c in ("bands", "sketch", "codes"))
-    ).withColumn("node", F.monotonically_increasing_id()), "classes")
-    joined = link_classes(classes, similarity)
+        F.min(id_col).alias("first"), F.min("row").alias("node"), F.any_value("bands").alias("bands"),
+        F.any_value("sketch").alias("sketch")), "classes")
+    joined = link_classes(classes, sketched.select(F.col("row").alias("node"), "codes"), similarity)
     component = F.coalesce("component", "node")
     placed = classes.select("set_id", "first", "node").join(joined, "node", "left").select(
         "set_id", "first", component.alias("component"))
