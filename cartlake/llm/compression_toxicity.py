@@ -5,13 +5,12 @@ Both dictionaries begin with the same common words, so that ordinary windows
 come out equally long.  The toxic one continues with the fragments that toxic
 texts use and ordinary ones don't; the ordinary one has filler there.  What a
 window gains from the toxic dictionary is its evidence, and a text's score is
-calibrated on the gain of its best window.
+calibrated on the gain of its best windows.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +33,9 @@ LEAST_SHARE = 0.03
 """Share of the toxic texts that a fragment must explain; rarer ones come from copies and chance."""
 
 WINDOW_WORDS = 12
+BEST_WINDOWS = 3
+"""Windows whose gains make up a text's evidence."""
+
 TOXIC_SCORE = 0.3
 
 SETTINGS = dict(compression_level=19, min_match=4, strategy=zstandard.STRATEGY_BTOPT, search_log=5, hash_log=15,
@@ -104,12 +106,12 @@ class Gauge:
         return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
 
     def gain(self, text: str | None) -> int:
-        """Bytes that the window gains which gains most; 0 for a text without words."""
-        words, most = text_words(text), 0
+        """Bytes that the windows gain which gain most; 0 for a text without words."""
+        words, gains = text_words(text), []
         for at in range(0, len(words), WINDOW_WORDS):
             window = " ".join(["", *words[at:at + WINDOW_WORDS], ""]).encode()
-            most = max(most, len(self.ordinary.compress(window)) - len(self.toxic.compress(window)))
-        return most
+            gains.append(len(self.ordinary.compress(window)) - len(self.toxic.compress(window)))
+        return max(0, sum(heapq.nlargest(BEST_WINDOWS, gains)))
 
 
 @dataclass

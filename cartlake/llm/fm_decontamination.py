@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.storage import corpus_table, store
@@ -280,7 +280,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     return found.drop("_text")
 
 
-def is_contaminated():
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated, unchanged."""
+    whole = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_whole"))
+    return find_contamination(whole, items, "_row", "_whole").where(~is_contaminated()).select("_row.*")
+
+
+def is_contaminated() -> Column:
     """Whether enough of a document's words lie in test phrases."""
     return (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words"))
 

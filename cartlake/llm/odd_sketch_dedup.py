@@ -264,6 +264,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
+def drop_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
+                    similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates; texts without words all stay.
+
+    ``docs`` must be read from Parquet: a row goes by its file and place there,
+    so that rows with one id, or all columns equal, are told apart.
+    """
+    keyed = docs.withColumn("_row", F.concat_ws(":", "_metadata.file_name", "_metadata.row_index"))
+    gone = store(near_duplicates(keyed, "_row", text_col, shingle_words, similarity).where("NOT kept").select("_row"),
+                 "duplicates")
+    few = gone.count() <= MOST_SENT // 8
+    return keyed.join(F.broadcast(gone) if few else gone, "_row", "left_anti").drop("_row")
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates, by shingles of two words."""
     return near_duplicates(corpus_table(spark, folder, "documents"), shingle_words=2)

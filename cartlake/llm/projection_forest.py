@@ -24,18 +24,18 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.storage import corpus_table, store
 
-TREES = 10
+TREES = 12
 LEAF_VECTORS = 24
 """Sampled vectors at which a branch is a leaf."""
 
 FIT_VECTORS = 20_000
 """Vectors that the trees are built from, at most."""
 
-VISIT_VECTORS = 1200
+VISIT_VECTORS = 2500
 """Sampled vectors, over all trees, that a query's leaves hold before its search stops."""
 
-GROUP_VECTORS = 4096
-"""Vectors of a leaf that one group compares."""
+GROUP_ROWS = 1024
+"""Vectors, and queries, of a leaf that one task row compares; a leaf with more has several rows."""
 
 NEIGHBOURS = 10
 
@@ -114,8 +114,6 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) of the rows that take part: finite, not zero, of one length."""
-    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    nonzero = F.exists(vector_col, lambda x: x != 0)
     return vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")) \
         .where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(
             F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -131,6 +129,17 @@ def fit_forest(vectors: DataFrame, trees: int = TREES, seed: int = 7) -> list[Tr
     return [build_tree(matrix, rng) for _ in range(trees)]
 
 
+def in_groups(rows: DataFrame, name: str) -> DataFrame:
+    """(``leaf``, ``name``): the rows of each leaf in lists of about ``GROUP_ROWS`` at most.
+
+    The place of a row in the stored table decides on its list, so that equal rows are spread too.
+    """
+    sizes = rows.groupBy("leaf").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups"))
+    return (rows.withColumn("at", F.xxhash64(F.monotonically_increasing_id())).join(sizes, "leaf")
+            .groupBy("leaf", F.pmod("at", "groups").alias("part")).agg(F.collect_list("row").alias(name))
+            .drop("part"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, forest: list[Tree], k: int = NEIGHBOURS,
                        enough: int = VISIT_VECTORS) -> DataFrame:
     """(``query_id``, ``rank``, ``id``, ``distance``): the ``k`` nearest found of each query, itself excluded.
@@ -178,13 +187,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, forest: list[Tree
     kind = vectors.schema["vector"].dataType.simpleString()
     indexed = store(vectors.mapInArrow(index, f"leaf long, id long, vector {kind}"), "forest-index")
     routed = queries.mapInArrow(route, f"leaves array<long>, id long, vector {kind}")
-    asked = store(routed.select(F.explode("leaves").alias("leaf"), F.struct("id", "vector").alias("query")), "queries")
-    groups = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / GROUP_VECTORS).cast("int").alias("groups"))
-    rows = (indexed.join(groups, "leaf")
-            .withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.col("groups")).cast("int"))
-            .groupBy("leaf", "part").agg(F.collect_list(F.struct("id", "vector")).alias("rows")))
-    blocks = asked.withColumn("block", F.pmod(F.xxhash64("query.id"), F.lit(1)).cast("int"))
-    wanted = blocks.groupBy("leaf", "block").agg(F.collect_list("query").alias("queries"))
+    asked = store(routed.select(F.explode("leaves").alias("leaf"), F.struct("id", "vector").alias("row")), "queries")
+    rows = in_groups(indexed.select("leaf", F.struct("id", "vector").alias("row")), "rows")
+    wanted = in_groups(asked, "queries")
     found = rows.join(wanted, "leaf").select("rows", "queries").mapInArrow(
         compare, "query_id long, id long, distance double")
     nearest = found.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
