@@ -31,7 +31,7 @@ LEAF_VECTORS = 24
 FIT_VECTORS = 20_000
 """Vectors that the trees are built from, at most."""
 
-VISIT_VECTORS = 2500
+VISIT_VECTORS = 12_000
 """Sampled vectors, over all trees, that a query's leaves hold before its search stops."""
 
 GROUP_ROWS = 1024

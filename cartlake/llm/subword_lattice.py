@@ -36,6 +36,8 @@ CHARACTER_SHARE = 1e-4
 """Probability that a word goes on by single bytes, of which each is equally likely."""
 
 TABLE_BITS = 20
+PLACE_BITS = 24
+"""Bits for a text's place within a batch."""
 
 
 def piece_scores(path: str) -> dict[bytes, float]:
@@ -152,7 +154,8 @@ def count_words(docs: DataFrame, trained: Column, id_col: str, text_col: str) ->
     """Rows per text (``word`` is NULL) and per distinct word of a batch of texts, stored.
 
     ``part`` and ``place`` number the texts; a word's row lists the places that
-    hold it and how often, and its occurrences in texts to learn from.
+    hold it, each with how often above ``PLACE_BITS``, and its occurrences in
+    texts to learn from.
     """
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"), trained.alias("_trained"))
 
@@ -169,21 +172,19 @@ def count_words(docs: DataFrame, trained: Column, id_col: str, text_col: str) ->
             total = len(coded.dictionary)
             cuts = pa.array(np.searchsorted(word, np.arange(total + 1)), pa.int32())
             none = lambda kind, k: pa.nulls(k, kind)
-            lists = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([part] * n, pa.int64()), pa.array(range(n), pa.int32()),
-                pa.array(sizes), none(pa.binary(), n), none(pa.int64(), n), none(lists, n), none(lists, n)], names)
+                pa.array(sizes), none(pa.binary(), n), none(pa.int64(), n), none(pa.list_(pa.int64()), n)], names)
             yield pa.RecordBatch.from_arrays([
                 none(batch.schema.field(0).type, total), pa.array([part] * total, pa.int64()), none(pa.int32(), total),
                 none(pa.int64(), total), coded.dictionary,
                 pa.array(np.bincount(word, times * learn[place], total).astype(np.int64)),
-                pa.ListArray.from_arrays(cuts, pa.array(place.astype(np.int32))),
-                pa.ListArray.from_arrays(cuts, pa.array(times.astype(np.int32)))], names)
+                pa.ListArray.from_arrays(cuts, pa.array(place + (times << PLACE_BITS)))], names)
             part += 1
 
-    names = [id_col, "part", "place", "n_tokens", "word", "trained", "places", "times"]
+    names = [id_col, "part", "place", "n_tokens", "word", "trained", "places"]
     return store(rows.mapInArrow(count, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, part long, place int, "
-                                        "n_tokens long, word binary, trained long, places array<int>, times array<int>"),
+                                        "n_tokens long, word binary, trained long, places array<long>"),
                  "words")
 
 
@@ -264,11 +265,12 @@ def score_texts(docs: DataFrame, trained: Column, vocabulary: str | None = None,
     own = F.log10((F.col("c") + (distinct + 1) * F.exp("lattice")) / (total + distinct + 1))
     scored = score_words(counts, scores).select("word", (F.col("c") > 0).cast("int").alias("known"),
                                                 base.alias("base"), own.alias("own"))
-    held = words.select("word", "part", F.arrays_zip("places", "times").alias("held")).join(scored, "word")
-    sums = held.select("part", F.explode("held").alias("at"), "known", "base", "own").groupBy(
-        "part", F.col("at.places").alias("place")).agg(
-        F.sum(F.col("at.times") * F.col("known")).alias("n_known"), F.sum(F.col("at.times") * F.col("base")).alias("base_score"),
-        F.sum(F.col("at.times") * F.col("own")).alias("score"))
+    held = words.select("word", "part", "places").join(scored, "word")
+    times = F.shiftright("at", PLACE_BITS)
+    sums = held.select("part", F.explode("places").alias("at"), "known", "base", "own").groupBy(
+        "part", F.col("at").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place")).agg(
+        F.sum(times * F.col("known")).alias("n_known"), F.sum(times * F.col("base")).alias("base_score"),
+        F.sum(times * F.col("own")).alias("score"))
     texts = rows.where("word IS NULL").select(id_col, "part", "place", "n_tokens")
     return texts.join(sums, ["part", "place"]).select(
         id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
