@@ -26,6 +26,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_value(text) -> Column:
+    """True when the whole text is one JSON value.
+
+    The parser ignores what follows a value.  Within brackets and after a key,
+    further text makes the whole invalid or adds an element.
+    """
+    t = _col(text)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit("}")))
+    return F.coalesce((F.size(listed) == 1) & keyed.isNotNull(), F.lit(False))
+
+
 def array_text(text) -> Column:
     """The JSON text of the cart's item array; NULL unless it is an array.
 
@@ -35,10 +47,10 @@ def array_text(text) -> Column:
     v = F.try_parse_json(t)
     inner = F.try_variant_get(v, "$", "string")
     inner_is_array = F.try_variant_get(F.try_parse_json(inner), "$", "array<variant>").isNotNull()
-    return (
+    return F.when(is_one_value(t), (
         F.when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), t)
-        .when(inner_is_array, inner)
-    )
+        .when(inner_is_array & is_one_value(inner), inner)
+    ))
 
 
 def item_array(text) -> Column:

@@ -10,6 +10,8 @@ recomputes at most a few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cartlake.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+                         checkpoint_every: int = 3) -> DataFrame:
     """(node, component) with component = smallest node id in the component."""
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
         edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")) \
         .select(F.col("u").alias("node"), "label")
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         from_neighbours = both.join(labels, both["v"] == labels["node"]).groupBy("u").agg(
             F.min("label").alias("nlabel")
         )

@@ -19,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import cartjson
+
 # Fields of an order event, and the one more field a producer may send.
 EVENT_FIELDS = ["order_id", "customer_id", "product_id", "amount", "status", "event_time"]
 ALLOWED_FIELDS = EVENT_FIELDS + ["ingested_at"]
 REQUIRED_TEXT = ["order_id", "customer_id", "product_id"]
 ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
@@ -49,7 +50,6 @@ def parse_order_messages(messages: DataFrame) -> DataFrame:
     """Messages with a ``reason`` (NULL when accepted) and the typed fields."""
     text = F.col("data").cast("string")
     utf8 = F.is_valid_utf8(text)
-    body = F.regexp_replace(text, JSON_SPACE, "")
     v = F.when(utf8, F.try_parse_json(text))
     kind = F.schema_of_variant(F.col("_v"))
     fields = {name: _field(F.col("_v"), name) for name in ALLOWED_FIELDS}
@@ -67,7 +67,7 @@ def parse_order_messages(messages: DataFrame) -> DataFrame:
     bad_type = bad_type | (_present(fields["status"]) & ~_is_text(fields["status"])) | ~event_time_ok
     keys = F.json_object_keys(text)
     unknown = F.exists(keys, lambda k: ~k.isin(ALLOWED_FIELDS))
-    well_formed = F.col("_v").isNotNull() & ~(kind.startswith("OBJECT") & ~body.endswith("}"))
+    well_formed = F.col("_v").isNotNull() & cartjson.is_one_value(text)
     reason = (
         F.when(~utf8, "bad_utf8")
         .when(~well_formed, "bad_json")

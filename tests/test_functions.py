@@ -122,3 +122,12 @@ def test_cart_item_typing(spark):
 ])
 def test_cart_array_forms(spark, text, n):
     assert len(items_of(spark, text)) == n
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    texts = {'[{"id":1}]': True, ' {"a":1}\n': True, "5": True, "null": True, '[{"id":1}] x': False,
+             '[1] [2]': False, '{"a":1} {"x":1}': False, '{"a":1} junk}': False, "5 junk": False, '"a" b': False,
+             "1,2": False, "": False, '[{"id":1}': False}
+    rows = spark.createDataFrame(list(texts.items()), "text string, valid boolean")
+    wrong = rows.where(~F.col("valid").eqNullSafe(cartjson.is_one_value("text"))).collect()
+    assert wrong == []
