@@ -11,9 +11,10 @@ class, and only classes are compared.  MinHash samples of a set give two things:
 The remaining candidates are confirmed on the full sets.  A band's classes are
 first compared with one of their own, its pivot, which differs from band to
 band; that finds nearly every link of a large group at a cost in proportion to
-the group.  Where a band still joins several components, the classes outside its
-main component are compared with all others of the band, so no link is lost that
-a shared band offers.
+the group.  Another pivot is the class that shares most bands with others, the
+centre of its group.  Where a band still joins several components, the classes
+outside its main component are compared with all others there, in blocks of full
+sets, so no link is lost that a shared band offers.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ ESTIMATE_ERRORS = 5
 MOST_SENT = 1_000_000
 """Numbers of candidates, of 8 bytes each, that are sent to every task."""
 
+BLOCK_BYTES = 1 << 18
+"""Stored sets, in bytes, that are compared with as many others at once."""
+
+BLOCK_CODES = 4096
+
 CODE_BYTES = 6
 """Bytes that are kept of a shingle's hash in a stored set."""
 
@@ -169,6 +175,52 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return full.select("a", "b", "codes_a", "codes_b").mapInArrow(compare, "a long, b long")
 
 
+def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many codes each set of ``one`` shares with each of ``other``."""
+    codes = [np.concatenate(one), np.concatenate(other)]
+    owners = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (one, other)]
+    common = np.intersect1d(*codes)
+    counts = np.zeros((len(one), len(other)))
+    for first in range(0, len(common), BLOCK_CODES):
+        span = common[first:first + BLOCK_CODES]
+        has = []
+        for sets, code, owner in zip((one, other), codes, owners, strict=True):
+            at = np.minimum(np.searchsorted(span, code), len(span) - 1)
+            hit = span[at] == code
+            table = np.zeros((len(sets), len(span)), np.float32)
+            table[owner[hit], at[hit]] = 1
+            has.append(table)
+        counts += has[0] @ has[1].T
+    return counts
+
+
+def link_outsiders(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """(a, b): links of every ``outside`` member of a group (``main``) with all other members.
+
+    Full sets are compared in blocks of bounded size, and only links leave a task.
+    """
+    rows = store(members.join(sets, "node"), "outsiders")
+    parts = rows.groupBy("main", "outside").agg(F.ceil(F.sum(F.length("codes")) / BLOCK_BYTES).alias("parts"))
+    blocks = store(rows.join(parts, ["main", "outside"])
+                   .groupBy("main", "outside", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+                   .agg(F.collect_list("node").alias("nodes"), F.collect_list("codes").alias("codes")), "blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                a, codes_a, b, codes_b = (column[row].as_py() for column in batch.columns)
+                one, other = [unpack_codes(c) for c in codes_a], [unpack_codes(c) for c in codes_b]
+                both = shared_counts(one, other)
+                union = np.array([len(s) for s in one])[:, None] + np.array([len(s) for s in other]) - both
+                at, to = np.nonzero(100 * both >= similarity * union)
+                a, b = np.array(a)[at], np.array(b)[to]
+                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    pairs = blocks.where("outside").select("main", F.col("nodes").alias("a"), F.col("codes").alias("codes_a")).join(
+        blocks.select("main", F.col("nodes").alias("b"), F.col("codes").alias("codes_b")), "main")
+    return pairs.select("a", "codes_a", "b", "codes_b").mapInArrow(compare, "a long, b long")
+
+
 def _differing(one: str, other: str) -> Column:
     """Bits that differ between two sketches."""
     return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -193,11 +245,15 @@ def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> Da
     most = most_differing_bits(similarity / 100)
     sketches = classes.select("node", "sketch")
     buckets = classes.select("node", F.explode("bands").alias("key"))
+    crowded = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = store(buckets.join(crowded, "key"), "bands")
+    # The members of large bands are the centre of their group: most links of the group lead to them.
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     # A number combined with the key orders a band's classes differently for each band.
-    pivots = buckets.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.col("key"))).alias("m"),
-                                        F.count("*").alias("n")) \
-        .where("n > 1").select("key", F.col("m").bitwiseXOR(F.col("key")).alias("pivot"))
-    shared = store(buckets.join(pivots, "key"), "bands")
+    pivots = members.join(weights, "node").groupBy("key").agg(
+        F.max(F.struct("weight", "node"))["node"].alias("pivot"),
+        F.min(F.col("node").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("other"))
+    shared = store(members.join(pivots, "key"), "pivots")
     sets = sets_of(store(shared.select("node").distinct(), "candidates"), all_sets)
 
     def sketched(pairs: DataFrame) -> DataFrame:
@@ -205,8 +261,8 @@ def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> Da
                 .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
                 .select("a", "b", _differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= most))
 
-    stars = store(sketched(shared.where("node != pivot").select(
-        F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()), "stars")
+    stars = store(sketched(shared.select(F.col("node").alias("a"), F.explode(F.array("pivot", "other")).alias("b"))
+                           .where("a != b").distinct()), "stars")
     # Each class with its most similar pivot first: most other candidates are then in one component.
     nearest = stars.groupBy("a").agg(F.min_by("b", "bits").alias("b"))
     links = store(confirm(nearest, sets, similarity), "links")
@@ -220,22 +276,13 @@ def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> Da
     links = links.unionByName(store(confirm(across(stars), sets, similarity), "links"))
     joined = connected_components(links, "a", "b")
 
-    # What is left: bands over several components.  Their pivots' components hold most of a large group.
-    member = (shared.join(joined.toDF("node", "of_node"), "node", "left")
+    # What is left: bands over several components.  Two classes of a band have met if one is its pivot.
+    placed = (shared.where("n > 2").join(joined.toDF("node", "of_node"), "node", "left")
               .join(joined.toDF("pivot", "of_pivot"), "pivot", "left")
-              .select("key", "node", F.coalesce("of_node", "node").alias("own"),
-                      F.coalesce("of_pivot", "pivot").alias("main")))
-    outside = member.where("own != main")
-    mixed = store(member.join(outside.select("key").distinct(), "key").join(sketches, "node"), "mixed-bands")
-    one = mixed.where("own != main").select("key", F.col("node").alias("a"), F.col("own").alias("own_a"),
-                                            F.col("sketch").alias("sketch_a"))
-    other = mixed.select("key", F.col("node").alias("b"), F.col("own").alias("own_b"), F.col("main").alias("main_b"),
-                         F.col("sketch").alias("sketch_b"))
-    rest = one.join(other, (one["key"] == other["key"]) & (F.col("own_a") != F.col("own_b"))
-                    & ((F.col("own_b") == F.col("main_b")) | (F.col("a") < F.col("b")))
-                    & (_differing("sketch_a", "sketch_b") <= most)).select("a", "b").distinct()
-    untried = rest.join(stars.select("a", "b"), ["a", "b"], "left_anti")
-    links = links.unionByName(store(confirm(untried, sets, similarity), "links"))
+              .select("key", "node", F.coalesce("of_pivot", "pivot").alias("main"),
+                      (F.coalesce("of_node", "node") != F.coalesce("of_pivot", "pivot")).alias("outside")))
+    mixed = placed.join(placed.where("outside").select("key").distinct(), "key").select("main", "node", "outside")
+    links = links.unionByName(store(link_outsiders(mixed.distinct(), sets, similarity), "links"))
     return connected_components(links, "a", "b")
 
 
