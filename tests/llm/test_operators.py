@@ -235,3 +235,20 @@ def test_scores_of_whole_texts(docs):
     assert len(got) == docs.count()
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(r.n_tokens == len((texts[r.doc_id] or "").split()) + 1 and r.score < 0 for r in got)
+
+
+def test_outsiders_meet_every_member_in_blocks(spark, monkeypatch):
+    """Links of outside members equal a comparison of all pairs, with blocks of a few sets each."""
+    monkeypatch.setattr(odd_sketch_dedup, "BLOCK_BYTES", 600)
+    monkeypatch.setattr(odd_sketch_dedup, "BLOCK_CODES", 7)
+    rng = np.random.default_rng(5)
+    base = np.arange(40, dtype=np.uint64)
+    made = {n: np.unique(np.where(rng.random(40) < 0.12, rng.integers(100, 200, 40).astype(np.uint64), base))
+            for n in range(24)}
+    sets = spark.createDataFrame([(n, bytearray(odd_sketch_dedup.pack_codes(s))) for n, s in made.items()],
+                                 "node long, codes binary")
+    members = spark.createDataFrame([(0, n, n % 3 == 0) for n in made], "main long, node long, outside boolean")
+    found = {tuple(sorted(r)) for r in odd_sketch_dedup.link_outsiders(members, sets, 80).collect()}
+    expected = {(a, b) for a in made for b in made if a < b and (a % 3 == 0 or b % 3 == 0)
+                and 100 * len(np.intersect1d(made[a], made[b])) >= 80 * len(np.union1d(made[a], made[b]))}
+    assert expected and found == expected
