@@ -76,6 +76,11 @@ def _nested(text: Column) -> Column:
     return text.startswith("{") | text.startswith("[")
 
 
+def scalar_text(text: Column) -> Column:
+    """The text of a scalar field; NULL for a nested value."""
+    return F.when(~_nested(text), text)
+
+
 def integer_value(text: Column) -> Column:
     """bigint of a JSON integer or integer text; NULL otherwise."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))

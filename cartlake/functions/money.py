@@ -3,15 +3,18 @@
 Sums of doubles depend on the order rows arrive in, which differs between
 runs and partitionings.  ``exact_sum`` adds the values as decimals with six
 places, so the total is the same however Spark splits the work, and returns
-a double.  Money is then rounded to cents, halves away from zero.
+a double.  Values too large for that (from ``DECIMAL_LIMIT`` on) are added as
+doubles.  Money is then rounded to cents, halves away from zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT = "decimal(28,6)"
+# Sums of 10^14 values below this fit the 38 digits of a decimal sum.
+DECIMAL_LIMIT = 1e18
 
 
 def _col(c) -> Column:
@@ -29,9 +32,15 @@ def round_money(c) -> Column:
     return F.round(_col(c) * 100) / 100
 
 
-def exact_sum(c) -> Column:
-    """Order-independent sum of a finite double column, as a double."""
-    return F.sum(_col(c).cast(EXACT)).cast("double")
+def exact_sum(c, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column, as a double; order-independent below ``DECIMAL_LIMIT``."""
+    x = _col(c).cast("double")
+    ordinary = F.sum(F.when(F.abs(x) < DECIMAL_LIMIT, x).cast(EXACT))
+    extreme = F.sum(F.when(F.abs(x) >= DECIMAL_LIMIT, x))
+    if over is not None:
+        ordinary, extreme = ordinary.over(over), extreme.over(over)
+    ordinary = ordinary.cast("double")
+    return F.coalesce(ordinary + extreme, ordinary, extreme)
 
 
 def exact_mean(c) -> Column:

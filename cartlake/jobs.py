@@ -10,19 +10,22 @@ cluster); pass explicit paths to the functions in ``cartlake.plans``,
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
-from cartlake.plans import catalog, learning, marts, quality, reports
+from cartlake.plans import catalog, learning, marts, quality, reports, staging
 from cartlake.plans.models import ShopModels
 from cartlake.session import cut_lineage, work_dir
 from cartlake.sources import landing, sinks
 from cartlake.sources.tables import Tables
 from cartlake.streaming import jobs as stream_jobs
 
+log = logging.getLogger(__name__)
+
 MESSAGES = "order_messages.parquet"
 
 
@@ -176,7 +179,7 @@ def revenue_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers, orders and net revenue by age band and gender."""
     m = _models(spark, base_dir)
-    return reports.revenue_by_age_band(m.dim_customers, m.fct_orders)
+    return reports.revenue_by_age_band(m.dim_customers, m.fct_orders, m.stg_orders)
 
 
 def monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,12 +235,13 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 def sample_orders_for_audit(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Reproducible Bernoulli sample of order fact rows.
 
-    Rows are drawn from the silver orders right after the scan, where Spark's
-    partitioning of the input files is deterministic, and only the drawn
-    orders are then completed into fact rows.
+    A stored cart row is drawn by a hash of the seed and its place in the
+    files, so the sample doesn't depend on how Spark splits them.  Only the
+    drawn orders are then completed into fact rows.
     """
     m = _models(spark, base_dir)
-    drawn = m.stg_orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index").bitwiseAND((1 << 53) - 1) / float(1 << 53)
+    drawn = staging.stg_orders(Tables(spark, base_dir).raw_orders.where(draw < fraction))
     fct = marts.fct_orders(drawn, m.int_order_items.join(drawn.select("order_id").distinct(), "order_id", "left_semi"),
                            m.dim_customers)
     return fct.select("order_id", "customer_id", "order_date", "status_group", "net_order_total")
@@ -381,32 +385,37 @@ def land_daily_files(spark: SparkSession, base_dir: str) -> DataFrame:
                                     os.path.join(root, "quarantine"))
 
 
-def _load(spark: SparkSession, base_dir: str, entity: str, run_date=None) -> DataFrame:
+def _load(spark: SparkSession, base_dir: str, entity: str, run_date, table_dir: str | None) -> DataFrame:
+    """Load one date into ``table_dir``, replacing the table there (default: a new folder)."""
     landed = _landed(spark, base_dir)
     day = run_date or landing.latest_run_date(landed, entity)
-    stored, _ = landing.load_bronze(landed, entity, day, work_dir(spark, f"raw_{entity}"))
+    table = table_dir or work_dir(spark, f"raw_{entity}")
+    stored, rows = landing.load_bronze(landed, entity, day, table)
+    log.info("loaded %d %s rows of %s into %s", rows, entity, day, table)
     return stored
 
 
-def load_raw_orders(spark: SparkSession, base_dir: str, run_date=None) -> DataFrame:
+def load_raw_orders(spark: SparkSession, base_dir: str, run_date=None, table_dir: str | None = None) -> DataFrame:
     """Replace the bronze orders table with one run date's carts (default: newest)."""
-    return _load(spark, base_dir, "orders", run_date)
+    return _load(spark, base_dir, "orders", run_date, table_dir)
 
 
-def load_raw_products(spark: SparkSession, base_dir: str, run_date=None) -> DataFrame:
+def load_raw_products(spark: SparkSession, base_dir: str, run_date=None, table_dir: str | None = None) -> DataFrame:
     """Replace the bronze products table with one run date's catalogue (default: newest)."""
-    return _load(spark, base_dir, "products", run_date)
+    return _load(spark, base_dir, "products", run_date, table_dir)
 
 
-def load_raw_customers(spark: SparkSession, base_dir: str, run_date=None) -> DataFrame:
+def load_raw_customers(spark: SparkSession, base_dir: str, run_date=None, table_dir: str | None = None) -> DataFrame:
     """Replace the bronze customers table with one run date's profiles (default: newest)."""
-    return _load(spark, base_dir, "customers", run_date)
+    return _load(spark, base_dir, "customers", run_date, table_dir)
 
 
-def load_orders_date_scoped(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_orders_date_scoped(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load every run date's carts into one table partitioned by run date."""
-    table = work_dir(spark, "orders_by_run_date")
-    landing.load_orders_date_scoped(_landed(spark, base_dir), table)
+    table = table_dir or work_dir(spark, "orders_by_run_date")
+    # One row per run date.
+    for r in landing.load_orders_date_scoped(_landed(spark, base_dir), table).collect():
+        log.info("loaded %d order rows of %s into %s", r.row_count, r.run_date, table)
     return landing.read_orders_date_scoped(spark, table)
 
 

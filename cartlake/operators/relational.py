@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.money import exact_sum
+
 
 @dataclass(frozen=True)
 class Sort:
@@ -64,7 +66,7 @@ def rank_within(df: DataFrame, partition: list[str], value: str, limit: int) ->
 
 def share_of_partition(value: str, partition: list[str]) -> Column:
     """value * 100 / sum of value over its partition; NULL when that sum is 0."""
-    total = F.sum(F.col(value).cast("decimal(28,6)")).over(Window.partitionBy(*partition)).cast("double")
+    total = exact_sum(value, over=Window.partitionBy(*partition))
     return F.try_divide(F.col(value) * 100, total)
 
 

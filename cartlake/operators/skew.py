@@ -1,50 +1,52 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a buyer with a
-third of all orders would make one task do a third of the work.  Hot keys
-are estimated from a sample of the key column; at most ``1 / share`` values
-can qualify, so the list has a proven size bound and is broadcast.  Fact rows
-of a hot key get a salt in ``0 .. buckets - 1`` from their position in the
-input, so even identical copies of one row are spread; the dimension row of
-a hot key is repeated once per salt.  The join on (key, salt) then spreads
-each hot key over ``buckets`` tasks in a single pass over the facts.  The
-result is exactly the plain join whatever the salts are; Spark treats the
-position as nondeterministic and re-runs the whole stage if a shuffle output
-is lost, so a retry cannot mix two salt assignments.
+third of all orders would make one task do a third of the work.  Here a hot
+key's fact rows get a salt in ``0 .. buckets - 1`` and its dimension row is
+repeated once per salt; the join on (key, salt) spreads the key over
+``buckets`` tasks.  Nothing runs while the plan is built.
+
+* ``join_dimension`` repeats the hot keys' rows alone, for large dimensions.
+  Hot keys come from exact counts of the key column, part of the same query,
+  so both sides of the join always agree on them.
+* ``join_small_dimension`` repeats every row, for small dimensions whose fact
+  keys are costly to read twice.
+
+Salts come from a row's position in the input, so even identical copies of
+one row are spread.  The result is exactly the plain join whatever the salts
+are; Spark treats the position as nondeterministic and re-runs the whole stage
+if a shuffle output is lost, so a retry cannot mix two salt assignments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default share of rows that makes a key hot, sampled fraction, seed and the
-# number of tasks a hot key is spread over.
+# Share of rows that makes a key hot, and the number of tasks it is spread over.
 HOT_KEY_SHARE = 0.01
-HOT_KEY_SAMPLE = 0.05
-HOT_KEY_SEED = 17
 HOT_KEY_BUCKETS = 32
+SMALL_DIMENSION_BUCKETS = 16
 
 
-def hot_keys(keys: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE,
-             seed: int = HOT_KEY_SEED) -> DataFrame:
-    """Non-NULL key values holding at least ``share`` of a sample of ``keys``.
+def hot_keys(keys: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Non-NULL key values holding at least ``share`` of the non-NULL ``keys``.
 
-    At most ``1 / share`` values can qualify, whatever the data size, so
-    they are collected and returned as a small local table: the join that
-    uses them does not run the sample again.
+    Lazy.  The counts add up to the total, so at most ``1 / share`` values
+    qualify, whatever the data size.
     """
-    cols = keys.columns
-    present = F.lit(True)
-    for c in cols:
-        present = present & F.col(c).isNotNull()
-    sampled = keys if fraction >= 1.0 else keys.sample(withReplacement=False, fraction=fraction, seed=seed)
-    sampled = sampled.where(present)
-    total = sampled.count()
-    counts = sampled.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    # The counts add up to the total, so at most 1 / share keys pass.
-    rows = counts.where(F.col("_n") >= F.lit(max(share * total, 1.0))).select(*cols).collect()
-    return keys.sparkSession.createDataFrame(rows, keys.select(*cols).schema)
+    present = keys.dropna()
+    counts = present.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("_n"))
+    total = present.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= F.lit(share) * total).select(*keys.columns)
+
+
+def _position_salt(buckets: int) -> Column:
+    return F.pmod(F.monotonically_increasing_id(), F.lit(buckets)).cast("int")
+
+
+def _all_salts(buckets: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(buckets - 1))
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame,
@@ -55,16 +57,16 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot:
     the repeated rows number at most ``hot keys x buckets``.
     """
     flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     salted_facts = facts.join(flags, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
+        "_salt", F.when(F.col("_hot"), _position_salt(buckets)).otherwise(F.lit(0))).drop("_hot")
     salted_dimension = dimension.join(flags, keys, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
+        "_salt", F.explode(F.when(F.col("_hot"), _all_salts(buckets)).otherwise(F.array(F.lit(0))))).drop("_hot")
     return salted_facts.join(salted_dimension, keys + ["_salt"], how).drop("_salt")
 
 
-def left_join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], hot: DataFrame,
-                        buckets: int = HOT_KEY_BUCKETS) -> DataFrame:
-    """``facts LEFT JOIN dimension USING (keys)`` with hot keys salted."""
-    return join_dimension(facts, dimension, keys, hot, "left", buckets)
+def join_small_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "left",
+                         buckets: int = SMALL_DIMENSION_BUCKETS) -> DataFrame:
+    """``facts JOIN dimension USING (keys)`` (inner or left), every key salted."""
+    salted_facts = facts.withColumn("_salt", _position_salt(buckets))
+    salted_dimension = dimension.withColumn("_salt", F.explode(_all_salts(buckets)))
+    return salted_facts.join(salted_dimension, keys + ["_salt"], how).drop("_salt")

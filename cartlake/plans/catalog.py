@@ -25,7 +25,7 @@ def _merge(state: DataFrame) -> DataFrame:
         [Sort("run_date", descending=True)] + [Sort(c) for c in CATALOGUE_TIE_BREAK],
     )
     # The run dates a product was landed on: bounded by the number of days.
-    seen = state.groupBy("product_id").agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+    seen = state.groupBy("product_id").agg(F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"))
     return best.join(seen, "product_id")
 
 

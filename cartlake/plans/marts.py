@@ -16,7 +16,7 @@ from cartlake.functions.dates import age_years, date_parts, days_since, month_st
 from cartlake.functions.money import exact_mean, exact_sum, round_money, safe_ratio
 from cartlake.functions.status import status_group
 from cartlake.operators.relational import attach_rollup, share_of_partition
-from cartlake.operators.skew import hot_keys, left_join_dimension
+from cartlake.operators.skew import hot_keys, join_dimension
 
 
 def as_of_date(as_of: dt.date | str | None) -> Column:
@@ -100,9 +100,8 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
     totals (NULL without lines) and the buyer's name and place.
 
     The buyer join matches the decimal text of the integer user id.  Buyers
-    (and re-landed carts) holding a large share of the rows are joined
-    map-side against a broadcast of their few dimension rows
-    (``cartlake.operators.skew``), so no task receives all rows of one key.
+    (and re-landed carts) holding a large share of the rows are spread over
+    many tasks (``cartlake.operators.skew``).
     """
     parts = date_parts("order_date")
     orders = stg_orders_df.select(
@@ -123,10 +122,10 @@ def fct_orders(stg_orders_df: DataFrame, items: DataFrame, dim_customers_df: Dat
         F.col("country").alias("customer_country"),
     )
     hot_buyers = hot_keys(orders.select("customer_id_str"))
-    with_buyer = left_join_dimension(orders, buyers, ["customer_id_str"], hot_buyers)
+    with_buyer = join_dimension(orders, buyers, ["customer_id_str"], hot_buyers)
     # A cart landed very many times would make its order id hot as well.
     hot_orders = hot_keys(orders.select("order_id"))
-    return left_join_dimension(with_buyer, order_totals(items), ["order_id"], hot_orders).select(
+    return join_dimension(with_buyer, order_totals(items), ["order_id"], hot_orders).select(
         "order_id", "customer_id", "customer_id_str", "order_date", "order_year", "order_month",
         "order_day_of_week", "status", "status_group", "total_line_items", "total_quantity",
         "gross_order_total", "net_order_total", "total_discount_amount",

@@ -15,7 +15,7 @@ from cartlake.functions.money import exact_mean, exact_sum, finite_or_null, roun
 from cartlake.functions.text import lower_text
 from cartlake.operators.ranking import grouped_quantiles, quantile_scores
 from cartlake.operators.relational import rank_within
-from cartlake.operators.skew import hot_keys, join_dimension
+from cartlake.operators.skew import hot_keys, join_dimension, join_small_dimension
 from cartlake.session import cut_lineage
 
 
@@ -67,12 +67,12 @@ def age_band(age):
     return band.otherwise("65_plus")
 
 
-def revenue_by_age_band(dim_customers: DataFrame, fct: DataFrame) -> DataFrame:
+def revenue_by_age_band(dim_customers: DataFrame, fct: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Customers, orders and net revenue by age band and gender.
 
     Order rows are first reduced to one row per (buyer, order) before they
-    meet the customer dimension; buyers with a large share of the orders are
-    joined map-side against a broadcast of their profile rows.
+    meet the customer dimension; buyers with a large share of the silver
+    orders are spread over many tasks.
     """
     people = dim_customers.select(
         "customer_id",
@@ -82,10 +82,10 @@ def revenue_by_age_band(dim_customers: DataFrame, fct: DataFrame) -> DataFrame:
     per_order = fct.groupBy(F.col("customer_id_str").alias("customer_id"), "order_id").agg(
         exact_sum("net_order_total").alias("net")
     )
-    hot = hot_keys(fct.select(F.col("customer_id_str").alias("customer_id")))
+    hot = hot_keys(stg_orders.select(F.col("user_id").cast("string").alias("customer_id")))
     sales = join_dimension(per_order, people, ["customer_id"], hot, "inner").groupBy("age_band", "gender").agg(
         F.countDistinct("order_id").alias("orders"),
-        F.sum(F.col("net").cast("decimal(28,6)")).cast("double").alias("net_revenue"),
+        exact_sum("net").alias("net_revenue"),
     )
     heads = people.groupBy("age_band", "gender").agg(F.count(F.lit(1)).alias("customers"))
     return heads.join(sales, ["age_band", "gender"], "left").select(
@@ -123,8 +123,8 @@ def new_vs_returning_revenue(fct: DataFrame) -> DataFrame:
     return bm.groupBy("month_start").agg(
         F.count_if(is_new).alias("new_customers"),
         F.count_if(~is_new).alias("returning_customers"),
-        _zero(F.sum(F.when(is_new, F.col("net")).cast("decimal(28,6)")).cast("double"), 0.0).alias("new_net_revenue"),
-        _zero(F.sum(F.when(~is_new, F.col("net")).cast("decimal(28,6)")).cast("double"), 0.0).alias("returning_net_revenue"),
+        _zero(exact_sum(F.when(is_new, F.col("net"))), 0.0).alias("new_net_revenue"),
+        _zero(exact_sum(F.when(~is_new, F.col("net"))), 0.0).alias("returning_net_revenue"),
     )
 
 
@@ -286,10 +286,9 @@ def discount_band_summary(items: DataFrame) -> DataFrame:
 def price_mismatch_lines(items: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Lines sold more than a cent away from the catalogue price."""
     catalogue = stg_products.where(F.col("price").isNotNull()).select("product_id", F.col("price").alias("list_price"))
+    priced = items.where(F.col("unit_price").isNotNull()).select("order_id", "product_id", "unit_price")
     return (
-        items.where(F.col("unit_price").isNotNull())
-        .select("order_id", "product_id", "unit_price")
-        .join(catalogue, "product_id")
+        join_small_dimension(priced, catalogue, ["product_id"], "inner")
         .where(F.abs(F.col("unit_price") - F.col("list_price")) > 0.01)
         .select("order_id", "product_id", "unit_price", "list_price",
                 (F.col("unit_price") - F.col("list_price")).alias("difference"))
@@ -332,7 +331,7 @@ def category_running_revenue(mart: DataFrame) -> DataFrame:
     m = _dated_mart(mart)
     return m.select(
         "month_start", "product_category", "net_revenue",
-        F.sum(F.col("net_revenue").cast("decimal(28,6)")).over(w).cast("double").alias("running_net_revenue"),
+        exact_sum("net_revenue", over=w).alias("running_net_revenue"),
         F.count(F.lit(1)).over(w).alias("months_active"),
     )
 

@@ -15,7 +15,7 @@ from cartlake.functions.dates import utc_date
 from cartlake.functions.money import finite_or_null, round_money
 from cartlake.functions.text import full_name, lower_text, title_case, trim_text
 from cartlake.operators.relational import Sort, first_per_key
-from cartlake.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SEED, hot_keys, left_join_dimension
+from cartlake.operators.skew import join_small_dimension
 
 
 def _loaded_at(loaded_at: Column | None) -> Column:
@@ -126,11 +126,8 @@ def int_order_items(stg_orders_df: DataFrame, stg_products_df: DataFrame) -> Dat
     catalogue = stg_products_df.select(
         "product_id", F.col("title").alias("product_title"), F.col("category").alias("product_category")
     )
-    # Best-selling products are joined map-side; they are estimated from the
-    # items of a sample of orders, so the full item text is parsed only once.
-    sampled_items = cart_elements(stg_orders_df.sample(fraction=HOT_KEY_SAMPLE, seed=HOT_KEY_SEED))
-    hot = hot_keys(sampled_items.select("product_id"), fraction=1.0)
-    return left_join_dimension(lines, catalogue, ["product_id"], hot).select(
+    # Counting the best sellers would parse the item text twice, so all products are spread.
+    return join_small_dimension(lines, catalogue, ["product_id"]).select(
         "order_id", "user_id", "order_date", "status", "product_id", "product_title", "product_category",
         "quantity", "unit_price", "discount_pct", "line_total",
         discounted.alias("discounted_line_total"),

@@ -1,16 +1,17 @@
 """Storing tables so a failed write never replaces the readable version.
 
 A table is a folder of versions ``v=<time>-<id>``.  Each write goes to a new
-version folder; once Spark has committed the write job, one row naming the
+version folder; once Spark has committed the write job, one file naming the
 version is appended to the table's ``commits`` log.  A version missing from
 the log is incomplete and ignored, so a failed write leaves the table as it
 was.
 
 * Whole-table writes: readers take the newest committed version.
-* Partitioned writes (by run date, entity, micro-batch ...): a version holds
-  only the partitions it wrote, and readers take, for every partition, the
-  newest committed version holding it.  Writing some dates again replaces
-  exactly those dates, atomically; other dates are untouched.
+* Partitioned writes (by run date, entity, micro-batch ...): the log names
+  each partition that a version replaces, also those left without rows.
+  Readers take every partition from the newest version that names it and open
+  only those folders.  Writing some dates again replaces exactly those dates,
+  atomically; other dates are untouched.
 
 Nothing is ever deleted: older versions stay as history, to be expired by the
 storage's own retention rules.
@@ -22,11 +23,13 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "v"
 COMMITS = "commits"
+LOG_SCHEMA = "version string, part string, has_rows boolean"
 
 
 def _new_version() -> str:
@@ -34,41 +37,57 @@ def _new_version() -> str:
     return f"{VERSION}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _list(spark: SparkSession, pattern: str) -> DataFrame:
-    """Paths of files matching a glob, listed by Spark's binary file source
-    (file contents are not read)."""
-    try:
-        return spark.read.format("binaryFile").load(pattern).select("path")
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return spark.createDataFrame([], "path string")
-        raise
+def _missing(exc: Exception) -> bool:
+    """Whether Spark failed because a path holds no files yet."""
+    return any(t in str(exc) for t in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
 
 
 def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Committed version folders of the table, as ``version`` names."""
-    log = os.path.join(table_dir, COMMITS)
+    """The commit log: version, replaced partition (NULL for whole tables), has_rows."""
     try:
-        return spark.read.schema("version string").parquet(log).select("version")
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text:
-            return spark.createDataFrame([], "version string")
+        return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(table_dir, COMMITS))
+    except AnalysisException as exc:
+        if _missing(exc):
+            return spark.createDataFrame([], LOG_SCHEMA)
         raise
 
 
+def _written_partitions(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
+    """``part`` (``<col>=<value>/...``) of each partition folder of a version,
+    from the file listing; file contents are not read."""
+    pattern = "/".join(f"{c}=[^/]*" for c in partition_by)
+    try:
+        files = spark.read.format("binaryFile").load(os.path.join(path, *[f"{c}=*" for c in partition_by])).select("path")
+    except AnalysisException as exc:
+        if not _missing(exc):
+            raise
+        files = spark.createDataFrame([], "path string")
+    return files.select(F.regexp_extract("path", f"/({pattern})/[^/]+$", 1).alias("part")).distinct()
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table; returns the version folder."""
+                  fmt: str = "parquet", replaced: DataFrame | None = None) -> str:
+    """Write ``df`` as a new version of the table; returns the version folder.
+
+    ``replaced`` holds values of the partition columns: these partitions are
+    replaced even where ``df`` has no rows for them.
+    """
+    spark = df.sparkSession
     version = _new_version()
     path = os.path.join(table_dir, version)
-    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("append").parquet(os.path.join(table_dir, COMMITS))
+        df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path)
+        log = _written_partitions(spark, path, partition_by).withColumn("has_rows", F.lit(True))
+        if replaced is not None:
+            name = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in partition_by])
+            log = log.unionByName(replaced.select(name.alias("part"), F.lit(False).alias("has_rows")))
+        log = log.groupBy("part").agg(F.max("has_rows").alias("has_rows"))
+        log = log.select(F.lit(version).alias("version"), "part", "has_rows")
+    else:
+        df.write.mode("errorifexists").format(fmt).save(path)
+        log = spark.createDataFrame([(version, None, True)], LOG_SCHEMA)
+    # One file, so a version's partitions appear together.
+    log.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, COMMITS))
     return path
 
 
@@ -92,50 +111,20 @@ def store_table(df: DataFrame, table_dir: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _partition_regex(partition_cols: list[str]) -> str:
-    return "/".join(f"{c}=[^/]*" for c in partition_cols)
-
-
-def newest_partition_folders(spark: SparkSession, table_dir: str, partition_cols: list[str]) -> DataFrame:
-    """``folder`` (``v=<version>/<col>=<value>/...``) of the newest committed
-    version of every partition, as a lazy DataFrame built from the file
-    listing: one row per partition, never collected to the driver."""
-    depth = "/".join(f"{c}=*" for c in partition_cols)
-    part_re = _partition_regex(partition_cols)
-    files = _list(spark, os.path.join(table_dir, f"{VERSION}=*", depth, "*"))
-    located = files.select(
-        F.regexp_extract("path", f"/({VERSION}=[^/]+)/{part_re}/[^/]+$", 1).alias("version"),
-        F.regexp_extract("path", f"/{VERSION}=[^/]+/({part_re})/[^/]+$", 1).alias("part"),
-    ).where(F.col("version") != "").distinct()
-    newest = located.join(_committed(spark, table_dir), "version").groupBy("part").agg(F.max("version").alias("version"))
-    return newest.select(F.concat_ws("/", "version", "part").alias("folder"))
+def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders holding the table's current partitions: one path per partition
+    with rows, as many as Spark itself lists to plan the scan."""
+    newest = _committed(spark, table_dir).groupBy("part").agg(
+        F.max("version").alias("version"), F.max_by("has_rows", "version").alias("has_rows"))
+    return [os.path.join(table_dir, r.version, r.part) for r in newest.where("has_rows").collect()]
 
 
-def read_partitions(spark: SparkSession, table_dir: str, partition_cols: list[str],
-                    fmt: str = "parquet", schema=None) -> DataFrame:
+def read_partitions(spark: SparkSession, table_dir: str, schema, fmt: str = "parquet") -> DataFrame:
     """The table as the newest committed version of each partition.
 
-    All versions are scanned through partition discovery and each file is
-    kept when its folder is the newest committed one of its partition, a
-    semi-join against the listing that Spark can also use to prune files.
+    ``schema`` includes the partition columns.  Replaced versions aren't opened.
     """
-    reader = spark.read.format(fmt).option("basePath", table_dir)
-    if schema is not None:
-        reader = reader.schema(schema)
-    depth = "/".join(f"{c}=*" for c in partition_cols)
-    try:
-        data = reader.load(os.path.join(table_dir, f"{VERSION}=*", depth))
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            if schema is not None:
-                return spark.createDataFrame([], schema)
-            raise FileNotFoundError(f"no committed partition of table {table_dir}") from exc
-        raise
-    part_re = _partition_regex(partition_cols)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), f"/({VERSION}=[^/]+/{part_re})/[^/]+$", 1)
-    kept = data.withColumn("_folder", folder).join(
-        newest_partition_folders(spark, table_dir, partition_cols).withColumnRenamed("folder", "_folder"),
-        "_folder", "left_semi")
-    columns = [c for c in data.columns if c != VERSION]
-    return kept.select(*columns)
+    folders = current_folders(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).option("basePath", table_dir).schema(schema).load(folders).drop(VERSION)

@@ -8,6 +8,7 @@ step does to real rows.  Signature: ``step(spark, folder) -> DataFrame``.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import cartjson, dates, money, text
 from cartlake.functions import status as statuses
+from cartlake.operators.skew import hot_keys, join_dimension
 from cartlake.plans import marts, staging
 from cartlake.plans.models import ShopModels
 from cartlake.session import work_dir
@@ -70,15 +72,19 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def materialize_layers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver models published as views, gold models stored as tables."""
+    """Silver models published as views named ``silver_*``, gold models stored as
+    tables in a ``gold`` folder; the rows that each then holds."""
     m = _m(spark, base_dir)
-    rows = []
+    published = []
     for name in ["stg_orders", "stg_products", "stg_customers", "int_order_items"]:
-        m.table(name).createOrReplaceTempView(name)
-        rows.append((name, "silver", "view"))
-    m.store(work_dir(spark, "gold"), ["dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"])
-    rows += [(n, "gold", "table") for n in ["dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]]
-    return spark.createDataFrame(rows, "name string, layer string, kind string")
+        m.table(name).createOrReplaceTempView(f"silver_{name}")
+        published.append((name, "silver", "view", spark.table(f"silver_{name}")))
+    gold = ["dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]
+    m.store(work_dir(spark, "gold"), gold)
+    published += [(name, "gold", "table", m.table(name)) for name in gold]
+    counts = [table.agg(F.lit(name).alias("name"), F.lit(layer).alias("layer"), F.lit(kind).alias("kind"),
+                        F.count(F.lit(1)).alias("row_count")) for name, layer, kind, table in published]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 # Projections and predicates -------------------------------------------------------------
@@ -122,7 +128,7 @@ def safe_cast(spark: SparkSession, base_dir: str) -> DataFrame:
     items = staging.cart_elements(_m(spark, base_dir).stg_orders)
     price_text = F.from_json("element", cartjson.ITEM_FIELDS)["price"]
     return items.select("order_id", "element", price_text.alias("price_text"),
-                        price_text.try_cast("double").alias("price"))
+                        cartjson.number_value(price_text).alias("price"))
 
 
 def fill_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,9 +149,10 @@ def explode_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_on_cast_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver orders joined to silver customers on the buyer id's decimal text."""
     m = _m(spark, base_dir)
-    orders = m.stg_orders.select("order_id", "user_id")
-    people = m.stg_customers.select("customer_id", "full_name")
-    return orders.join(people, orders["user_id"].cast("string") == people["customer_id"], "left")
+    orders = m.stg_orders.select("order_id", "user_id", F.col("user_id").cast("string").alias("customer_id"))
+    people = m.stg_customers.select("customer_id", "full_name", F.col("customer_id").alias("profile_id"))
+    joined = join_dimension(orders, people, ["customer_id"], hot_keys(orders.select("customer_id")))
+    return joined.select("order_id", "user_id", F.col("profile_id").alias("customer_id"), "full_name")
 
 
 # Aggregates ----------------------------------------------------------------------------
@@ -261,12 +268,11 @@ def json_array(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each cart element's fields read as text, as the typing sees them."""
+    """Each cart element's scalar fields read as text; NULL when absent or nested."""
     items = staging.cart_elements(_m(spark, base_dir).stg_orders)
     f = F.from_json("element", cartjson.ITEM_FIELDS)
-    return items.select("order_id", "element", f["id"].alias("id"), f["quantity"].alias("quantity"),
-                        f["price"].alias("price"), f["total"].alias("total"),
-                        f["discountPercentage"].alias("discountPercentage"))
+    return items.select("order_id", "element", *[
+        cartjson.scalar_text(f[name]).alias(name) for name in ("id", "quantity", "price", "total", "discountPercentage")])
 
 
 def json_encode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.functions.money import exact_sum
 from cartlake.operators.ranking import quantiles_from_histogram
 from cartlake.schemas import ORDER_MESSAGES, STREAMING_ORDERS
 from cartlake.session import configure
 from cartlake.sources import sinks
 from cartlake.streaming.messages import accepted_events, parse_order_messages, rejected_messages
 
-EXACT = "decimal(28,6)"
 
 REJECTED_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -67,9 +67,10 @@ def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     sinks.write_version(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table_dir, ["batch_id"])
 
 
-def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All micro-batch partitions of a stream table (newest version of each)."""
-    return sinks.read_partitions(spark, table_dir, ["batch_id"])
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All micro-batches of a stream table (newest version of each), with ``batch_id``."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return sinks.read_partitions(spark, table_dir, with_batch)
 
 
 def start_order_ingest(messages: DataFrame, table_dir: str, dead_letter_dir: str, checkpoint_dir: str,
@@ -91,8 +92,7 @@ def start_order_ingest(messages: DataFrame, table_dir: str, dead_letter_dir: str
 
 def read_stream_table(spark: SparkSession, table_dir: str, schema: T.StructType = STREAMING_ORDERS) -> DataFrame:
     """A stored stream table as a batch DataFrame (empty when nothing was written)."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return sinks.read_partitions(spark, table_dir, ["batch_id"], schema=with_batch).drop("batch_id")
+    return read_batches(spark, table_dir, schema).drop("batch_id")
 
 
 # Running aggregates ----------------------------------------------------------------
@@ -129,7 +129,7 @@ def hourly_amounts(accepted: DataFrame) -> DataFrame:
     return flagged.groupBy("window_start", "window_end").agg(
         F.sum("_event").cast("bigint").alias("events"),
         F.sum("_first").cast("bigint").alias("orders"),
-        F.sum(_events_only(F.col("amount").cast(EXACT))).cast("double").alias("total_amount"),
+        exact_sum(_events_only(F.col("amount"))).alias("total_amount"),
         F.count_if((F.col("_event") == 1) & (F.col("status") == "cancelled")).alias("cancelled"),
     )
 
@@ -138,7 +138,7 @@ def product_status_counts(accepted: DataFrame) -> DataFrame:
     """Running events, amount and extremes per product and status."""
     return accepted.groupBy("product_id", "status").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.col("amount").cast(EXACT)).cast("double").alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
@@ -151,7 +151,7 @@ def customer_totals(accepted: DataFrame) -> DataFrame:
     return flagged.groupBy("customer_id").agg(
         F.sum("_event").cast("bigint").alias("events"),
         F.sum("_first").cast("bigint").alias("orders"),
-        F.sum(_events_only(F.col("amount").cast(EXACT))).cast("double").alias("total_amount"),
+        exact_sum(_events_only(F.col("amount"))).alias("total_amount"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
@@ -235,10 +235,9 @@ def start_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, outpu
     return writer.start()
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current state of an update-mode table: each key's row from its latest batch."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]) if schema else None
-    changes = sinks.read_partitions(spark, table_dir, ["batch_id"], schema=with_batch)
+    changes = read_batches(spark, table_dir, schema)
     payload = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in payload])

@@ -132,14 +132,15 @@ def test_forecast_matches_least_squares(spark):
         rows.append((m, "lamps", 10 + 2 * i, 100.0 + 15.5 * i))
         if i % 2 == 0:  # a category with gaps: missing months count as zero
             rows.append((m, "tents", 7, 70.0))
+        if i < 1:  # sold once, over a year before the forecast
+            rows.append((m, "kites", 5, 50.0))
     mart = spark.createDataFrame(rows, "month_start date, product_category string, units_sold long, net_revenue double")
-    got = {r.product_category: r for r in learning.category_demand_forecast(mart, months=12).collect()}
-    for cat in ("lamps", "tents"):
+    got = {r.product_category: r for r in learning.category_demand_forecast(mart).collect()}
+    for cat in ("lamps", "tents", "kites"):
         series = {m: (u, r) for m, c, u, r in rows if c == cat}
-        window = months[-12:]
-        t = np.arange(-11, 1)
+        t = np.arange(-12, 1)
         for idx, field in ((0, "units_forecast"), (1, "net_revenue_forecast")):
-            y = np.array([series.get(m, (0, 0.0))[idx] for m in window], dtype=float)
+            y = np.array([series.get(m, (0, 0.0))[idx] for m in months], dtype=float)
             slope, intercept = np.polyfit(t, y, 1)
             assert math.isclose(getattr(got[cat], field), max(intercept + slope, 0.0), rel_tol=1e-9, abs_tol=1e-9)
         assert got[cat].forecast_month == dt.date(2026, 2, 1)
@@ -157,9 +158,14 @@ def test_repeat_purchase_model_beats_chance_on_held_out_days(spark, data_root):
 def test_sample_is_reproducible_and_within_bounds(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     a = jobs.sample_orders_for_audit(spark, base, fraction=0.05, seed=4)
-    b = jobs.sample_orders_for_audit(spark, base, fraction=0.05, seed=4)
     rows_a = sorted(map(tuple, a.collect()), key=repr)
-    assert rows_a == sorted(map(tuple, b.collect()), key=repr)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:  # however the files are split
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        b = jobs.sample_orders_for_audit(spark, base, fraction=0.05, seed=4)
+        assert rows_a == sorted(map(tuple, b.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     fct = jobs.fct_orders(spark, base).select(*a.columns)
     n = fct.count()
     assert abs(len(rows_a) - 0.05 * n) <= 4 * math.sqrt(0.05 * n * 0.95) + 1
@@ -192,7 +198,7 @@ def test_hot_key_join_equals_plain_join(spark):
     facts = [(i, 1 if rng.random() < 0.33 else rng.choice([None, 2, 3, 4, 99])) for i in range(3000)]
     f = spark.createDataFrame(facts, "id long, k long").repartition(4)
     d = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
-    hot = hot_keys(f.select("k"), share=0.2, fraction=0.5)
+    hot = hot_keys(f.select("k"), share=0.25)
     assert [r.k for r in hot.collect()] == [1]
     for how in ("left", "inner"):
         got = join_dimension(f, d, ["k"], hot, how)
@@ -206,7 +212,7 @@ def test_hot_key_of_identical_copies_is_spread(spark):
     facts = [(1, "same")] * 2000 + [(k, "other") for k in range(2, 200)]
     f = spark.createDataFrame(facts, "k long, v string").repartition(4)
     d = spark.createDataFrame([(k, f"n{k}") for k in range(1, 200)], "k long, name string")
-    hot = hot_keys(f.select("k"), share=0.1, fraction=1.0)
+    hot = hot_keys(f.select("k"), share=0.1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     saved = {k: spark.conf.get(k, None) for k in settings}

@@ -90,3 +90,35 @@ def test_catalogue_upserts_equal_one_batch(spark, data_root):
     stepwise = catalog.catalogue_view(state)
     batch = catalog.merge_product_catalog(raw)
     assert stepwise.exceptAll(batch).count() == 0 and batch.exceptAll(stepwise).count() == 0
+
+
+def test_a_date_reloaded_without_rows_is_emptied(spark, scratch):
+    table = os.path.join(scratch, "orders_by_date")
+    files = landed(spark, [("orders/a.json", "orders", D1, CARTS_1), ("orders/b.json", "orders", D2, CARTS_2)])
+    landing.load_orders_date_scoped(files, table)
+    empty = landed(spark, [("orders/b.json", "orders", D2, "[]")])
+    report = landing.load_orders_date_scoped(empty, table, [D2]).collect()
+    assert [tuple(r) for r in report] == [(D2, 0)]
+    left = landing.read_orders_date_scoped(spark, table)
+    assert {r.run_date for r in left.collect()} == {D1} and left.count() == 2
+    # Only the current folder of the remaining date is opened.
+    assert len(sinks.current_folders(spark, table)) == 1
+    landing.load_orders_date_scoped(files, table, [D2])
+    assert landing.read_orders_date_scoped(spark, table).count() == 3
+
+    root = os.path.join(scratch, "landing")
+    landing.land_daily_files(files, root)
+    landing.land_daily_files(empty, root)
+    assert {r.run_date for r in landing.read_landed_records(spark, root).collect()} == {D1}
+
+
+def test_an_unreadable_customer_time_fails_the_load(spark, scratch):
+    # Made-up profiles.
+    table = os.path.join(scratch, "raw_customers")
+    good = json.dumps([{"customer_id": "c1", "registered_at": "2020-01-01T00:00:00.000Z"}])
+    bad = json.dumps([{"customer_id": "c2", "registered_at": "yesterday"}])
+    files = landed(spark, [("c/a.json", "customers", D1, good), ("c/b.json", "customers", D2, bad)])
+    landing.load_bronze(files, "customers", D1, table)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE_TIMESTAMP"):
+        landing.load_bronze(files, "customers", D2, table)
+    assert [r.customer_id for r in sinks.read_current(spark, table).collect()] == ["c1"]

@@ -89,7 +89,7 @@ def test_replayed_batch_is_written_once(spark, scratch):
     sj._write_batch(df, table, 0)
     sj._write_batch(df, table, 0)  # the same micro-batch again after a failure
     sj._write_batch(df.limit(1), table, 1)
-    assert sj.read_batches(spark, table).count() == 3
+    assert sj.read_batches(spark, table, df.schema).count() == 3
 
 
 @pytest.mark.parametrize("job, keys", [
@@ -107,7 +107,7 @@ def test_running_aggregate_equals_batch(spark, scratch, data_root, job, keys):
     sj.start_to_table(running, out, ck).awaitTermination()
     got = sj.read_latest(spark, out, keys, running.schema)
     expected = job(sj.accepted_stream(src)).select(*got.columns)
-    assert sj.read_batches(spark, out).select("batch_id").distinct().count() >= 2
+    assert sj.read_batches(spark, out, running.schema).select("batch_id").distinct().count() >= 2
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
