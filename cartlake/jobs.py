@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
 from cartlake.plans import catalog, learning, marts, quality, reports, staging
+from cartlake.plans import current_orders as orders_state
 from cartlake.plans.models import ShopModels
 from cartlake.session import cut_lineage, work_dir
 from cartlake.sources import landing, sinks
@@ -328,6 +329,20 @@ def merge_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.catalogue_view(stored)
 
 
+def merge_current_orders(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """All landed carts upserted into one stored table of current orders."""
+    state = orders_state.upsert_current_orders(None, Tables(spark, base_dir).raw_orders)
+    stored = sinks.store_table(state, table_dir or work_dir(spark, "current_orders"))
+    return orders_state.current_orders(stored)
+
+
+def revenue_cube(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Revenue by month, category, country and outcome with every subtotal, stored as a table."""
+    m = _models(spark, base_dir)
+    cube = reports.revenue_cube(m.int_order_items, m.stg_customers, m.stg_orders)
+    return sinks.store_table(cube, table_dir or work_dir(spark, "revenue_cube"))
+
+
 # Co-purchase analytics ----------------------------------------------------------------
 
 def product_co_purchase_pairs(spark: SparkSession, base_dir: str, min_orders: int = 3) -> DataFrame:

@@ -867,6 +867,49 @@ _GOLD = ["stg_orders", "stg_products", "stg_customers", "cart_elements", "int_or
 
 _ALL = _GOLD + ["dim_products", "fct_orders", "mart_revenue_by_category"]
 
+REVENUE_CUBE = f"""
+select case when grouping(month_start, category, country, status_group) = 15 then 'total' else concat_ws('+',
+           case when grouping(month_start) = 0 then 'month_start' end,
+           case when grouping(category) = 0 then 'category' end,
+           case when grouping(country) = 0 then 'country' end,
+           case when grouping(status_group) = 0 then 'status_group' end) end as level,
+       month_start, category, country, status_group, count(distinct order_id) as orders,
+       count(distinct user_id) as customers, coalesce(cast(sum(quantity) as bigint), 0) as units,
+       coalesce({_xsum('discounted_line_total')}, 0) as net_revenue
+from (
+    select cast(date_trunc('month', i.order_date) as date) as month_start,
+           coalesce(i.product_category, 'unknown') as category, coalesce(c.country, 'unknown') as country,
+           f.status_group, i.order_id, i.user_id, i.quantity, i.discounted_line_total
+    from int_order_items i
+    left join stg_customers c on c.customer_id = cast(i.user_id as varchar)
+    left join (select distinct status, status_group from fct_orders) f on f.status is not distinct from i.status
+)
+group by cube (month_start, category, country, status_group)
+"""
+
+CURRENT_ORDER_ROWS = """
+(select * exclude (rn) from (
+    select *, min(run_date) over (partition by order_id) as first_run_date,
+           row_number() over (partition by order_id order by run_date desc nulls last, user_id, "date" nulls last,
+                              status nulls last, products nulls last) as rn
+    from raw_orders where order_id is not null and user_id is not null) where rn = 1)
+"""
+
+MERGE_CURRENT_ORDERS = f"""
+with current_rows as {CURRENT_ORDER_ROWS},
+stg_orders as ({STG_ORDERS.replace('from raw_orders', 'from current_rows')}),
+stg_products as ({STG_PRODUCTS}),
+cart_elements as ({CART_ELEMENTS}),
+int_order_items as ({INT_ORDER_ITEMS}),
+totals as (
+    select order_id, count(*) as total_line_items, sum(quantity) as total_quantity,
+           {_r2(_xsum('discounted_line_total'))} as net_order_total
+    from int_order_items group by order_id)
+select o.order_id, o.user_id, o.order_date, o.status, t.total_line_items, t.total_quantity, t.net_order_total,
+       r.first_run_date, r.run_date as last_run_date
+from stg_orders o join current_rows r using (order_id) left join totals t using (order_id)
+"""
+
 # Query name -> standalone SQL stating its result.
 QUERY_SQL = {
     "stg_orders": with_models("select * from stg_orders", ["stg_orders"]),
@@ -899,6 +942,8 @@ QUERY_SQL = {
     "category_running_revenue": with_models(CATEGORY_RUNNING_REVENUE, _SILVER + ["mart_revenue_by_category"]),
     "orphan_order_customers": with_models(ORPHAN_ORDER_CUSTOMERS, ["stg_orders", "stg_customers"]),
     "customer_registrations_by_month": with_models(CUSTOMER_REGISTRATIONS_BY_MONTH, ["stg_customers"]),
+    "merge_current_orders": MERGE_CURRENT_ORDERS,
+    "revenue_cube": with_models(REVENUE_CUBE, _GOLD + ["fct_orders"]),
     "order_status_transitions": ORDER_STATUS_TRANSITIONS,
     "product_price_history": PRODUCT_PRICE_HISTORY,
     "late_landed_orders": LATE_LANDED_ORDERS,

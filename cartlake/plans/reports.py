@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_start, utc_date
 from cartlake.functions.money import exact_mean, exact_sum, finite_or_null, round_money
+from cartlake.functions.status import status_group
 from cartlake.functions.text import lower_text
 from cartlake.operators.ranking import grouped_quantiles, quantile_scores
 from cartlake.operators.relational import rank_within
@@ -306,6 +307,32 @@ def uncatalogued_sales(items: DataFrame, stg_products: DataFrame) -> DataFrame:
     return sold.join(stg_products.select("product_id"), "product_id", "left_anti")
 
 
+def revenue_cube(items: DataFrame, stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Orders, buyers, units and net revenue by month, category, customer country
+    and order outcome, with every subtotal; ``level`` names the dimensions kept.
+
+    Lines are first summed per order, buyer and category, so the cube's 16
+    groupings repeat those rows rather than the line items.
+    """
+    per_order = items.groupBy(
+        month_start("order_date").alias("month_start"), _zero(F.col("product_category"), "unknown").alias("category"),
+        status_group("status").alias("status_group"), "order_id", "user_id",
+    ).agg(F.sum("quantity").alias("units"), exact_sum("discounted_line_total").alias("net")
+    ).withColumn("customer_id", F.col("user_id").cast("string"))
+    hot = hot_keys(stg_orders.select(F.col("user_id").cast("string").alias("customer_id")))
+    placed = join_dimension(per_order, stg_customers.select("customer_id", "country"), ["customer_id"], hot) \
+        .withColumn("country", _zero(F.col("country"), "unknown"))
+    dimensions = ["month_start", "category", "country", "status_group"]
+    level = F.concat_ws("+", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    cube = placed.cube(*dimensions).agg(
+        level.alias("level"),
+        F.countDistinct("order_id").alias("orders"), F.countDistinct("user_id").alias("customers"),
+        _zero(F.sum("units")).cast("bigint").alias("units"), _zero(exact_sum("net"), 0.0).alias("net_revenue"),
+    )
+    return cube.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
+                       *dimensions, "orders", "customers", "units", "net_revenue")
+
+
 # Mart reports -----------------------------------------------------------------------
 
 def _dated_mart(mart: DataFrame) -> DataFrame:

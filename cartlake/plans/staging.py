@@ -111,26 +111,29 @@ def cart_elements(stg_orders_df: DataFrame) -> DataFrame:
     ).select("order_id", "user_id", "order_date", "status", "item.*")
 
 
+def priced_lines(stg_orders_df: DataFrame) -> DataFrame:
+    """Every cart's good items with their discounted total: price * quantity *
+    (1 - discount / 100), rounded to cents, a NULL discount counting as 0."""
+    discounted = round_money(
+        F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100)
+    )
+    return cart_elements(stg_orders_df).where(~F.col("bad")).withColumn("discounted_line_total", discounted)
+
+
 def int_order_items(stg_orders_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
     """Priced line items of every cart with the catalogue title and category.
 
     A repeated product stays as separate lines; items of products missing
-    from the catalogue keep NULL title and category.  The discounted total is
-    price * quantity * (1 - discount / 100), rounded to cents, a NULL
-    discount counting as 0.
+    from the catalogue keep NULL title and category.
     """
-    lines = cart_elements(stg_orders_df).where(~F.col("bad"))
-    discounted = round_money(
-        F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100)
-    )
     catalogue = stg_products_df.select(
         "product_id", F.col("title").alias("product_title"), F.col("category").alias("product_category")
     )
     # Counting the best sellers would parse the item text twice, so all products are spread.
-    return join_small_dimension(lines, catalogue, ["product_id"]).select(
+    return join_small_dimension(priced_lines(stg_orders_df), catalogue, ["product_id"]).select(
         "order_id", "user_id", "order_date", "status", "product_id", "product_title", "product_category",
         "quantity", "unit_price", "discount_pct", "line_total",
-        discounted.alias("discounted_line_total"),
+        "discounted_line_total",
     )
 
 

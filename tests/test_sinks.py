@@ -122,3 +122,15 @@ def test_an_unreadable_customer_time_fails_the_load(spark, scratch):
     with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE_TIMESTAMP"):
         landing.load_bronze(files, "customers", D2, table)
     assert [r.customer_id for r in sinks.read_current(spark, table).collect()] == ["c1"]
+
+
+def test_order_upserts_equal_one_batch(spark, data_root):
+    from cartlake.plans import current_orders
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "raw_orders.parquet"))
+    dates = sorted(r.run_date for r in raw.select("run_date").distinct().collect() if r.run_date)
+    chunks = [dates[i::3] for i in range(3)]
+    state = None
+    for chunk in chunks[::-1] + chunks[:1]:  # out of order, and one chunk landed again
+        state = current_orders.upsert_current_orders(state, raw.where(F.col("run_date").isin(chunk))).checkpoint()
+    batch = current_orders.upsert_current_orders(None, raw.where(F.col("run_date").isNotNull())).select(*state.columns)
+    assert state.count() and state.exceptAll(batch).count() == 0 and batch.exceptAll(state).count() == 0
