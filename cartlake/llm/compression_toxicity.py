@@ -3,9 +3,10 @@
 A window of words compresses better with a dictionary of text of its own kind.
 Both dictionaries begin with the same common words, so that ordinary windows
 come out equally long.  The toxic one continues with the fragments that toxic
-texts use and ordinary ones don't; the ordinary one has filler there.  What a
-window gains from the toxic dictionary is its evidence, and a text's score is
-calibrated on the gain of its best windows.
+texts use at a much higher rate than ordinary ones, and with words that hold
+them; the ordinary one has filler there.  What the windows gain from the toxic
+dictionary is evidence, and a text's score is calibrated on the mean gain of all
+its windows.
 """
 
 from __future__ import annotations
@@ -26,20 +27,29 @@ from cartlake.llm.storage import corpus_table
 FIT_TEXTS = 3000
 """Labelled texts of each kind that the dictionaries are trained on, at most."""
 
-COMMON_WORDS = 4000
+COMMON_WORDS = 20_000
 FRAGMENT_LENGTHS = range(4, 13)
 MOST_FRAGMENTS = 256
-LEAST_SHARE = 0.03
-"""Share of the toxic texts that a fragment must explain; rarer ones come from copies and chance."""
+FRAGMENT_WORDS = 8
+"""Words in the toxic dictionary for each fragment."""
+
+TIMES_AS_OFTEN = 20
+"""How much higher a fragment's rate among the words of toxic texts must be."""
+
+CHANCE = 18.0
+"""Evidence, as a natural log, from which a fragment isn't put down to chance or near copies."""
 
 WINDOW_WORDS = 12
-BEST_WINDOWS = 3
-"""Windows whose gains make up a text's evidence."""
+UNSEEN_WINDOWS = 3
+"""Windows without gain that every text is taken to have besides its own, so that short ones need more evidence."""
+
+GAIN_STEPS = 10
+"""Steps for each byte of mean gain."""
 
 TOXIC_SCORE = 0.3
 
-SETTINGS = dict(compression_level=19, min_match=4, strategy=zstandard.STRATEGY_BTOPT, search_log=5, hash_log=15,
-                chain_log=15, window_log=17, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False,
+SETTINGS = dict(compression_level=19, min_match=4, strategy=zstandard.STRATEGY_BTOPT, search_log=5, hash_log=17,
+                chain_log=17, window_log=21, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False,
                 write_checksum=False, write_dict_id=False)
 
 
@@ -53,14 +63,16 @@ def fragments(word: str) -> set[str]:
     return {word[at:at + n] for n in FRAGMENT_LENGTHS for at in range(len(word) - n + 1)}
 
 
-def toxic_fragments(toxic: Counter, ordinary: Counter, texts: int) -> list[str]:
+def toxic_fragments(held: Counter, toxic: Counter, ordinary: Counter, least: float) -> list[str]:
     """Pieces of words that mark toxic texts, by the texts that each adds.
 
-    ``toxic`` and ``ordinary`` count the texts with each word.  The piece that
-    explains most comes first, and the words that it explains count no more.
+    ``held`` counts the toxic texts with each word; ``toxic`` and ``ordinary``
+    count its occurrences.  Rates are compared, so a piece that ordinary texts
+    use now and then still counts.  The piece that explains most comes first,
+    and the words that it explains count no more.
     """
-    least = max(2.0, LEAST_SHARE * texts)
-    words = {w: n for w, n in toxic.items() if n > 20 * ordinary[w]}
+    often = TIMES_AS_OFTEN * toxic.total() / max(1, ordinary.total())
+    words = {w: n for w, n in held.items() if toxic[w] > often * ordinary[w]}
     holders = defaultdict(list)
     for word in words:
         for piece in fragments(word):
@@ -73,8 +85,9 @@ def toxic_fragments(toxic: Counter, ordinary: Counter, texts: int) -> list[str]:
     left = dict(words)
 
     def order(piece: str) -> tuple[float, int, str]:
-        n = sum(left.get(w, 0) for w in holders[piece])
-        return -n if n >= least and n > 20 * elsewhere[piece] else 0, -len(piece), piece
+        new = [w for w in holders[piece] if w in left]
+        n, times = sum(left[w] for w in new), sum(toxic[w] for w in new)
+        return -n if n >= least and times > often * elsewhere[piece] else 0, -len(piece), piece
 
     queue, found = [order(p) for p in holders], []
     heapq.heapify(queue)
@@ -106,12 +119,12 @@ class Gauge:
         return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
 
     def gain(self, text: str | None) -> int:
-        """Bytes that the windows gain which gain most; 0 for a text without words."""
+        """Mean bytes that all windows gain, in steps; 0 for a text without words."""
         words, gains = text_words(text), []
         for at in range(0, len(words), WINDOW_WORDS):
             window = " ".join(["", *words[at:at + WINDOW_WORDS], ""]).encode()
-            gains.append(len(self.ordinary.compress(window)) - len(self.toxic.compress(window)))
-        return max(0, sum(heapq.nlargest(BEST_WINDOWS, gains)))
+            gains.append(max(0, len(self.ordinary.compress(window)) - len(self.toxic.compress(window))))
+        return GAIN_STEPS * sum(gains) // (len(gains) + UNSEEN_WINDOWS)
 
 
 @dataclass
@@ -125,12 +138,21 @@ class Model:
 
 def fit(texts: list[str | None], toxic: list[bool], ordinary_weight: float = 1.0) -> Model:
     """Train on labelled texts.  ``ordinary_weight`` is the number that each ordinary one stands for."""
-    counts = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(set(text_words(text)))
-    pieces = toxic_fragments(counts[True], counts[False], sum(toxic))
-    common = " ".join(w for w, _ in reversed(counts[False].most_common(COMMON_WORDS))).encode()
-    model = Model(common, "".join(reversed(pieces)).encode(), [])
+    counts, held, kinds = {True: Counter(), False: Counter()}, Counter(), Counter()
+    for text, label in dict.fromkeys(zip(texts, toxic, strict=True)):  # copies count once
+        counts[label].update(text_words(text))
+        kinds[label] += 1
+        if label:
+            held.update(set(text_words(text)))
+    least = CHANCE / np.log(1 + (kinds[False] + 1) / (kinds[True] + 1))
+    pieces = toxic_fragments(held, counts[True], counts[False], max(2.0, least))
+    common = [w for w, _ in counts[False].most_common(COMMON_WORDS) if not any(p in f" {w} " for p in pieces)]
+    marked = []
+    for piece in pieces:
+        holding = Counter({w: n for w, n in counts[True].items() if piece in f" {w} "})
+        marked += [w for w, _ in holding.most_common(FRAGMENT_WORDS)]
+    model = Model(" ".join([*reversed(common), ""]).encode(),
+                  " ".join([*reversed(marked), "".join(reversed(pieces))]).encode(), [])
     gauge = Gauge(model.common, model.toxic)
     gains = np.array([gauge.gain(text) for text in texts], int)
     weights = np.where(toxic, 1.0, ordinary_weight)

@@ -190,6 +190,20 @@ def test_toxic_words_are_learned_and_found_in_new_texts(spark, docs):
     assert scored.count() == docs.count() and scored.where("toxicity BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_markers_that_ordinary_texts_use_now_and_then_still_count():
+    rng = random.Random(6)
+    # Made-up texts; toxic ones often use words with an invented beginning, ordinary ones rarely.
+    texts, labels = [], [i % 8 == 0 for i in range(800)]
+    for bad in labels:
+        marked = 6 if bad else rng.random() < 0.2
+        words = rng.choices(WORDS, k=100) + ["zorquim" + rng.choice(WORDS)[:3] for _ in range(marked)]
+        texts.append(" ".join(rng.sample(words, len(words))))
+    model = compression_toxicity.fit(texts[:600], labels[:600])
+    gauge = compression_toxicity.Gauge(model.common, model.toxic)
+    found = np.array([model.chances[min(gauge.gain(t), len(model.chances) - 1)] >= 0.3 for t in texts[600:]])
+    assert found[labels[600:]].mean() > 0.9 and found[~np.array(labels[600:])].mean() < 0.05
+
+
 def test_packing_places_every_token_once(docs, nothing):
     rows = vector_packing.pack_texts(docs, tokens=64, segments=4).collect()
     sequences, pieces = {}, {}
