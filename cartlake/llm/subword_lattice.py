@@ -14,6 +14,7 @@ counted, and its lattice summed, once for the whole corpus.
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -262,7 +263,9 @@ def score_texts(docs: DataFrame, trained: Column, vocabulary: str | None = None,
     total, distinct = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     scores = fit_pieces(counts, piece_scores(vocabulary or tokenizer_file("word_bpe_49k.json")))
     base = F.log10((F.col("c") + 0.5) / (total + 0.5 * (distinct + 1)))
-    own = F.log10((F.col("c") + (distinct + 1) * F.exp("lattice")) / (total + distinct + 1))
+    # A long word's probability is too small for a double, so unseen words stay in log space.
+    own = F.when(F.col("c") > 0, F.log10((F.col("c") + (distinct + 1) * F.exp("lattice")) / (total + distinct + 1))) \
+        .otherwise((F.col("lattice") + math.log(distinct + 1) - math.log(total + distinct + 1)) / math.log(10))
     scored = score_words(counts, scores).select("word", (F.col("c") > 0).cast("int").alias("known"),
                                                 base.alias("base"), own.alias("own"))
     held = words.select("word", "part", "places").join(scored, "word")

@@ -251,6 +251,15 @@ def test_scores_of_whole_texts(docs):
     assert all(r.n_tokens == len((texts[r.doc_id] or "").split()) + 1 and r.score < 0 for r in got)
 
 
+def test_long_unseen_words_cost_their_full_length(spark):
+    rng = random.Random(2)
+    word = "".join(rng.choices("bcdfghjkqvwxz0123456789", k=4000))
+    rows = [(0, "amber basin amber"), (1, "amber"), (2, f"amber {word}"), (3, f"amber {word[:2000]}")]
+    got = {r.doc_id: r.score for r in subword_lattice.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0).collect()}
+    assert got[2] < got[3] - 1000 < got[1] - 2000
+
+
 def test_outsiders_meet_every_member_in_blocks(spark, monkeypatch):
     """Links of outside members equal a comparison of all pairs, with blocks of a few sets each."""
     monkeypatch.setattr(odd_sketch_dedup, "BLOCK_BYTES", 600)
