@@ -26,7 +26,9 @@ ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CONTEXT = re.compile(r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?|auth)"""
-                     r"""["']?[\x20\t]{0,3}(?:=>|:=|[:=])[\x20\t]{0,3}["'`]?([^\s"'`<>,;(){}]{6,})""", re.ASCII)
+                     r"""["']?[\x20\t]{0,3}(?:=>|:=|[:=])[\x20\t]{0,3}"""
+                     r"""(?:(["'`])(?=\S)((?:\\.|(?!\1)[^\\\r\n]){6,}+)(?<!\s)\1(?!\w)|["'`]?([^\s"'`<>,;(){}]{6,}))""", re.ASCII)
+"""A name and its value: in quotes all up to the closing one, on the same line; else up to a space or a delimiter."""
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_GUESSES = 8.0
@@ -106,8 +108,9 @@ def scan_text(text: str, ranks: Mapping[str, int]) -> list[dict]:
     found += [(m.start(), 1, m.end(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), None) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text):
-        if (cost := guess_cost(m[1], ranks)) >= MIN_GUESSES:
-            found.append((m.start(1), 3, m.end(1), cost))
+        value = m.lastindex
+        if (cost := guess_cost(m[value], ranks)) >= MIN_GUESSES:
+            found.append((m.start(value), 3, m.end(value), cost))
     return [{"kind": KINDS[kind], "start": start, "end": end, "guesses_log10": cost}
             for start, kind, end, cost in sorted(found, key=lambda x: x[:2])]
 

@@ -158,6 +158,15 @@ def test_dear_values_are_secrets_and_cheap_ones_are_not(docs):
     assert guess_cost.find_secrets(docs).where(F.size("spans") > 0).count() == 0
 
 
+def test_quoted_values_are_secrets_up_to_the_closing_quote():
+    # Made-up credentials.
+    for value in ("aB3,kL9;x$Q2", "kT7#vR2m(Zq}9<w", "it's;9Xq{Lp2", r'vK8\",pZ4;tR1'):
+        text = f'password: "{value}", user: "x"'
+        assert [text[s["start"]:s["end"]] for s in guess_cost.scan_text(text, {}) if s["kind"] == "guess"] == [value]
+    text = "f(token=x9$Kq!72vLp, 'b')"
+    assert [text[s["start"]:s["end"]] for s in guess_cost.scan_text(text, {})] == ["x9$Kq!72vLp"]
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(4)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 16)))] + [
