@@ -121,11 +121,15 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def fit_forest(vectors: DataFrame, trees: int = TREES, seed: int = 7) -> list[Tree]:
-    """Trees over at most ``FIT_VECTORS`` of ``vectors``, chosen by a hash of the id."""
+    """Trees over at most ``FIT_VECTORS`` of ``vectors``, chosen by a hash of the id.
+
+    Equal vectors count once, so that a leaf of copies doesn't use up a query's search.
+    """
     sample = vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(FIT_VECTORS).toArrow().column("vector")
     if not len(sample):
         return []
     matrix, rng = as_matrix(sample.combine_chunks()), np.random.default_rng(seed)
+    matrix = matrix[np.sort(np.unique(matrix, axis=0, return_index=True)[1])]
     return [build_tree(matrix, rng) for _ in range(trees)]
 
 

@@ -185,6 +185,24 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert right >= 0.9 * 10 * len(got) and len(got) == sum(i % 50 == 0 for i in kept)
 
 
+def test_copies_of_one_vector_leave_room_for_nearer_neighbours(spark):
+    rng = np.random.default_rng(3)
+    hot = rng.normal(size=32)
+    near = hot + 0.3 * rng.normal(size=(40, 1, 32)) + 0.29 * rng.normal(size=(40, 12, 32))  # groups around the copies
+    matrix = np.concatenate([near.reshape(-1, 32), np.repeat(hot[None], 1333, 0), rng.normal(size=(2187, 32))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<double>")
+    forest = projection_forest.fit_forest(vectors)
+    leaves = [projection_forest.leaves_of(tree, matrix) for tree in forest]
+    right = 0
+    for query in range(0, 480, 12):
+        seen = np.zeros(len(matrix), bool)
+        for number, leaf in projection_forest.visited_leaves(forest, matrix[query], 2400):
+            seen |= leaves[number] == leaf
+        apart = np.linalg.norm(matrix - matrix[query], axis=1)
+        right += seen[np.argsort(apart, kind="stable")[1:11]].sum()
+    assert right >= 0.98 * 10 * 40, right
+
+
 def test_toxic_words_are_learned_and_found_in_new_texts(spark, docs):
     rng = random.Random(8)
     # Made-up texts; the insult is an invented word.
