@@ -13,10 +13,12 @@ can ever be linked, and counts of all pairs are small enough to send to tasks.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ WORD_END = re.compile(r"(?<=\S)(?= )")
 
 TEXT_PART = 1 << 20
 """Characters that are cut into words at once."""
-KNOWN_WORDS = 200_000
-"""Aligned words that a task remembers; beyond that it starts afresh."""
+KNOWN_WORDS = 100_000
+"""Aligned words after which a task forgets those that it hasn't met again meanwhile."""
 
 SPACE_PIECE = "▁"
 
@@ -67,8 +69,9 @@ def pair_code(a: int, b: int) -> int:
     return a << 32 | b
 
 
-@dataclass
-class AlignedWord:
+class Aligned(NamedTuple):
+    """Tokens of each kind, groups, the groups' ids as text, and the numbers of the linked pairs."""
+
     n_a: int
     n_b: int
     n_groups: int
@@ -76,6 +79,16 @@ class AlignedWord:
     links: bytes
 
 
+NOTHING = Aligned(0, 0, 0, "", b"")
+
+
+def joined(parts: list[Aligned]) -> Aligned:
+    if len(parts) == 1:
+        return parts[0]
+    n_a, n_b, n_groups, groups, links = zip(*parts, strict=True)
+    return Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
+
+
 class Aligner:
     """Aligns texts; ``a`` is a tokenizer's JSON text, ``b`` a SentencePiece model."""
 
@@ -93,57 +106,69 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_PIECE, " ").encode()
                         for i, piece in enumerate(pieces)]
         self.pairs = pairs_that_end_alike(self.a_bytes, self.b_bytes) if pairs is None else pairs
-        self.known: dict[str, AlignedWord | None] = {}
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> AlignedWord | None:
-        """The word's groups and links; None if tokens don't give back its bytes."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        data = word.encode()
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        a_ends = {end: i for i, end in enumerate(accumulate(map(len, a_bytes)), 1)}
-        b_ends = {end: i for i, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        groups, links, a_at, b_at = [], [], 0, 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            a_to, b_to = a_ends[end], b_ends[end]
-            groups.append(",".join(map(str, a[a_at:a_to])) + "|" + ",".join(map(str, b[b_at:b_to])))
-            links.append(pair_code(a[a_to - 1], b[b_to - 1]))
-            a_at, b_at = a_to, b_to
-        numbers = np.searchsorted(self.pairs, np.array(links, np.int64)).astype("<i4")
-        return AlignedWord(len(a), len(b), len(groups), ";".join(groups), numbers.tobytes())
-
-    def _words(self, words: list[str]) -> list[AlignedWord | None]:
+        self.space = [self.b.piece_to_id(SPACE_PIECE)]
+        self.known: dict[str, Aligned | None] = {}
+        self.known_before: dict[str, Aligned | None] = {}
+
+    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        # The model adds the first space itself, but for an empty text.
+        return a, [ids or self.space for ids in self.b.encode([word[1:] for word in words], num_threads=1)]
+
+    def _align(self, words: list[str]) -> Iterator[Aligned | None]:
+        """Align words, laid end to end; None for one that its tokens don't give back."""
+        a, b = self._encode(words)
+        right = [b"".join([self.a_bytes[i] for i in x]) == word.encode() == b"".join([self.b_bytes[i] for i in y])
+                 for word, x, y in zip(words, a, b, strict=True)]
+        a_ids, b_ids = ([i for ids in compress(kind, right) for i in ids] for kind in (a, b))
+        a_ends = {end: i for i, end in enumerate(accumulate([len(self.a_bytes[i]) for i in a_ids]), 1)}
+        b_ends = {end: i for i, end in enumerate(accumulate([len(self.b_bytes[i]) for i in b_ids]), 1)}
+        common = sorted(a_ends.keys() & b_ends.keys())
+        a_cuts, b_cuts = [0, *map(a_ends.__getitem__, common)], [0, *map(b_ends.__getitem__, common)]
+        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
+        groups = [",".join(a_text[a1:a2]) + "|" + ",".join(b_text[b1:b2])
+                  for (a1, a2), (b1, b2) in zip(pairwise(a_cuts), pairwise(b_cuts), strict=True)]
+        links = [pair_code(a_ids[i - 1], b_ids[j - 1]) for i, j in zip(a_cuts[1:], b_cuts[1:], strict=True)]
+        numbers = np.searchsorted(self.pairs, np.array(links, np.int64)).astype("<i4").tobytes()
+        group_of_cut, a_at, first = {cut: g for g, cut in enumerate(a_cuts)}, 0, 0
+        for x, y, whole in zip(a, b, right, strict=True):
+            if not whole:
+                yield None
+                continue
+            a_at += len(x)
+            last = group_of_cut[a_at]  # both kinds end where a word does
+            yield Aligned(len(x), len(y), last - first, ";".join(groups[first:last]), numbers[4 * first:4 * last])
+            first = last
+
+    def _words(self, words: list[str]) -> list[Aligned | None]:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
+            self.known, self.known_before = {}, self.known
+        new = []
+        for word in set(words):
+            if word in self.known:
+                continue
+            if word in self.known_before:
+                self.known[word] = self.known_before[word]
+            else:
+                new.append(word)
         if new:
-            a = self.a.encode_batch(new, add_special_tokens=False)
-            # The model adds the first space itself, but for an empty text.
-            b = self.b.encode([word[1:] for word in new], num_threads=1)
-            space = [self.b.piece_to_id(SPACE_PIECE)]
-            for word, x, y in zip(new, a, b, strict=True):
-                self.known[word] = self._align(word, x.ids, y or space)
+            self.known.update(zip(new, self._align(new), strict=True))
         return [self.known[word] for word in words]
 
-    def align(self, text: str | None) -> AlignedWord:
+    def align(self, text: str | None) -> Aligned:
         """All of a text; without tokens if it is empty or they don't give it back."""
-        nothing = AlignedWord(0, 0, 0, "", b"")
         if not text:
-            return nothing
-        text, at, found = " " + text, 0, []
+            return NOTHING
+        text, at, parts = " " + text, 0, []
         while at < len(text):
             end = WORD_END.search(text, min(len(text), at + TEXT_PART))
             end = end.start() if end else len(text)
             words = self._words(WORD.findall(text, at, end))
             if None in words:
-                return nothing
-            found.append(AlignedWord(sum([w.n_a for w in words]), sum([w.n_b for w in words]),
-                                     sum([w.n_groups for w in words]), ";".join([w.groups for w in words]),
-                                     b"".join([w.links for w in words])))
+                return NOTHING
+            parts.append(joined(words))
             at = end
-        return found[0] if len(found) == 1 else AlignedWord(
-            sum(w.n_a for w in found), sum(w.n_b for w in found), sum(w.n_groups for w in found),
-            ";".join(w.groups for w in found), b"".join(w.links for w in found))
+        return joined(parts)
 
 
 @dataclass
@@ -178,11 +203,12 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_
     sent = docs.sparkSession.sparkContext.broadcast((tokenizers.a, tokenizers.b, tokenizers.pairs))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         aligner = Aligner(*sent.value)
         for batch in batches:
             rows = [aligner.align(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), *(pa.array([getattr(r, n) for r in rows], pa.int64()) for n in ("n_a", "n_b", "n_groups")),
+                batch.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
                 pa.array([r.groups for r in rows], pa.string()), pa.array([r.links for r in rows], pa.binary())],
                 ["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
