@@ -318,7 +318,7 @@ def drop_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int
     ``docs`` must be read from Parquet: a row goes by its file and place there,
     so that rows with one id, or all columns equal, are told apart.
     """
-    keyed = docs.withColumn("_row", F.concat_ws(":", "_metadata.file_name", "_metadata.row_index"))
+    keyed = docs.withColumn("_row", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index"))
     gone = store(near_duplicates(keyed, "_row", text_col, shingle_words, similarity).where("NOT kept").select("_row"),
                  "duplicates")
     few = gone.count() <= MOST_SENT // 8

@@ -302,3 +302,11 @@ def test_outsiders_meet_every_member_in_blocks(spark, monkeypatch):
     expected = {(a, b) for a in made for b in made if a < b and (a % 3 == 0 or b % 3 == 0)
                 and 100 * len(np.intersect1d(made[a], made[b])) >= 80 * len(np.union1d(made[a], made[b]))}
     assert expected and found == expected
+
+
+def test_partition_folders_do_not_mix_up_rows(spark, tmp_path):
+    text = " ".join(WORDS)
+    rows = [(1, text, "en"), (2, "one " + text[::-1], "en"), (3, text, "de"), (4, "two other words", "de")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1).write.partitionBy("lang").parquet(str(tmp_path / "t"))
+    kept = odd_sketch_dedup.drop_duplicates(spark.read.parquet(str(tmp_path / "t"))).collect()
+    assert {r.doc_id for r in kept} in ({1, 2, 4}, {2, 3, 4}) and len(kept) == 3
