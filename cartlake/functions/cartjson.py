@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end; $ would also match before a final newline.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -72,13 +73,14 @@ def is_json_null(text) -> Column:
 ITEM_FIELDS = "id string, quantity string, price string, total string, discountPercentage string"
 
 
-def _nested(text: Column) -> Column:
-    return text.startswith("{") | text.startswith("[")
+def scalar_text(text: Column, element: Column, name: str) -> Column:
+    """The text of an element's scalar field; NULL for a nested value.
 
-
-def scalar_text(text: Column) -> Column:
-    """The text of a scalar field; NULL for a nested value."""
-    return F.when(~_nested(text), text)
+    Nested values read as their JSON text.  A string may begin like one, and only
+    then the element is parsed again for the field's type.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(element), f"$.{name}", "variant"))
+    return F.when(~(text.startswith("{") | text.startswith("[")) | (kind == "STRING"), text)
 
 
 def integer_value(text: Column) -> Column:
@@ -87,9 +89,9 @@ def integer_value(text: Column) -> Column:
 
 
 def is_bad_integer(text: Column) -> Column:
-    """True when the value is present, scalar and not integer-like (``2.5``,
+    """True when a scalar field's text is present and not integer-like (``2.5``,
     ``"2.5"``, ``2.0``, ``true``)."""
-    return text.isNotNull() & ~_nested(text) & ~text.rlike(INTEGER_TEXT)
+    return text.isNotNull() & ~text.rlike(INTEGER_TEXT)
 
 
 def number_value(text: Column) -> Column:
@@ -108,7 +110,8 @@ def typed_items(text) -> Column:
         f = x["f"]
         return F.struct(
             x["element"].alias("element"),
-            (is_bad_integer(f["id"]) | is_bad_integer(f["quantity"])).alias("bad"),
+            (is_bad_integer(scalar_text(f["id"], x["element"], "id"))
+             | is_bad_integer(scalar_text(f["quantity"], x["element"], "quantity"))).alias("bad"),
             integer_value(f["id"]).alias("product_id"),
             integer_value(f["quantity"]).alias("quantity"),
             number_value(f["price"]).alias("unit_price"),

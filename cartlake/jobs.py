@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the
 landing tables (``raw_orders``, ``raw_products``, ``raw_customers``,
-``order_messages``, ``landed_files`` as Parquet) and returns a DataFrame.
+``order_messages``, ``landed_files``, ``source_responses`` as Parquet) and
+returns a DataFrame.
 
 Jobs that must store tables or streaming checkpoints do so under a fresh
 folder inside the session's ``spark.checkpoint.dir`` (shared storage on a
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
-from cartlake.plans import catalog, learning, marts, quality, reports, staging
+from cartlake.plans import catalog, learning, marts, profile_history, quality, reports, schema_drift, staging
 from cartlake.plans import current_orders as orders_state
 from cartlake.plans.models import ShopModels
 from cartlake.session import cut_lineage, work_dir
-from cartlake.sources import landing, sinks
+from cartlake.sources import landing, responses, sinks
 from cartlake.sources.tables import Tables
 from cartlake.streaming import jobs as stream_jobs
+from cartlake.streaming import replay
 
 log = logging.getLogger(__name__)
 
@@ -322,20 +324,28 @@ def profile_raw_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.profile_raw_columns(_raw(spark, base_dir))
 
 
-def merge_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+def merge_product_catalog(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """All landed catalogue rows upserted into one stored product table."""
-    merged = catalog.upsert_product_catalog(None, Tables(spark, base_dir).raw_products)
-    stored = sinks.store_table(merged, work_dir(spark, "product_catalog"))
+    table = table_dir or work_dir(spark, "product_catalog")
+    merged = catalog.upsert_product_catalog(sinks.stored_table(spark, table), Tables(spark, base_dir).raw_products)
+    stored = sinks.store_table(merged, table)
     return catalog.catalogue_view(stored)
 
 
 def merge_current_orders(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """All landed carts upserted into one stored table of current orders."""
-    state = orders_state.upsert_current_orders(None, Tables(spark, base_dir).raw_orders)
-    stored = sinks.store_table(state, table_dir or work_dir(spark, "current_orders"))
+    table = table_dir or work_dir(spark, "current_orders")
+    state = orders_state.upsert_current_orders(sinks.stored_table(spark, table), Tables(spark, base_dir).raw_orders)
+    stored = sinks.store_table(state, table)
     return orders_state.current_orders(stored)
 
 
+def customer_profile_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every version of each customer's profile with its dates, stored as a history."""
+    return profile_history.land_profiles(spark, Tables(spark, base_dir).raw_customers,
+                                         table_dir or work_dir(spark, "customer_profile_history"))
+
+
 def revenue_cube(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Revenue by month, category, country and outcome with every subtotal, stored as a table."""
     m = _models(spark, base_dir)
@@ -434,6 +444,38 @@ def load_orders_date_scoped(spark: SparkSession, base_dir: str, table_dir: str |
     return landing.read_orders_date_scoped(spark, table)
 
 
+def backfill_bronze_tables(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load every landed run date in turn into the same bronze tables; the load log."""
+    return landing.backfill_bronze(_landed(spark, base_dir), table_dir or work_dir(spark, "bronze")).drop("error")
+
+
+def landed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of the landed records with its JSON types and dates."""
+    return schema_drift.landed_schema_drift(_landed(spark, base_dir))
+
+
+# Saved replies of the source services ---------------------------------------------------
+
+def land_source_responses(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Land the latest good reply of every file; the records that then lie there."""
+    root = table_dir or work_dir(spark, "source_landing")
+    landed = responses.land_responses(spark, Tables(spark, base_dir).source_responses, root)
+    log.info("%d calls gave no good reply", sinks.read_current(spark, os.path.join(root, "failed_calls")).count())
+    return landed
+
+
+def unwrap_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every good reply, as the service sent it."""
+    good = responses.unwrap_replies(Tables(spark, base_dir).source_responses).where("records is not null")
+    return good.select("response_id", "file_path", "entity", "run_date", F.explode("records").alias("record"))
+
+
+def flatten_customer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customer fields, typed, of the profiles in each file's latest good reply."""
+    customers = Tables(spark, base_dir).source_responses.where(F.col("entity") == "customers")
+    return responses.typed_profiles(responses.records_of(responses.latest_good_replies(customers)))
+
+
 # Stream jobs --------------------------------------------------------------------------
 
 def stream_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,6 +527,19 @@ def stream_product_status_counts(spark: SparkSession, base_dir: str) -> DataFram
                         keys=["product_id", "status"])
 
 
+def stream_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running events, orders and amounts per event day and catalogue category."""
+    catalogue = _stored_models(spark, base_dir, ["stg_products"]).stg_products
+    return _run_running(spark, base_dir, "stream_category_revenue",
+                        lambda accepted: stream_jobs.category_revenue(accepted, catalogue), keys=["event_date", "category"])
+
+
+def stream_order_events_restart(spark: SparkSession, base_dir: str, cut=None) -> DataFrame:
+    """The stream table built in two runs, the second resumed from the first one's checkpoint."""
+    return replay.ingest_in_two_runs(spark, Tables(spark, base_dir).order_messages,
+                                     work_dir(spark, "stream_order_events_restart"), cut)
+
+
 def stream_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals per streamed customer."""
     return _run_running(spark, base_dir, "stream_customer_totals", stream_jobs.customer_totals,

@@ -19,7 +19,6 @@ from cartlake.plans.models import ShopModels
 from cartlake.schemas import STREAMING_ORDERS
 from cartlake.sources import landing, sinks
 
-BRONZE_ORDER = ["orders", "products", "customers"]
 SILVER = ["stg_orders", "stg_products", "stg_customers", "int_order_items"]
 GOLD = ["dim_customers", "dim_products", "fct_orders", "mart_revenue_by_category"]
 
@@ -29,7 +28,7 @@ def run_daily_refresh(spark: SparkSession, landed_files: DataFrame, run_date, wa
     """Refresh every table for ``run_date``; returns (table_name, row_count)."""
     counts: list[tuple[str, int]] = []
     bronze = {}
-    for entity in BRONZE_ORDER:
+    for entity in landing.BRONZE_ORDER:
         stored, n = landing.load_bronze(landed_files, entity, run_date, os.path.join(warehouse, f"raw_{entity}"))
         bronze[entity] = stored.withColumn("run_date", F.lit(str(run_date)).cast("date"))
         counts.append((f"raw_{entity}", n))

@@ -66,8 +66,8 @@ def stg_products(raw_products: DataFrame, loaded_at: Column | None = None) -> Da
 CUSTOMER_TIE_BREAK = ["first_name", "last_name", "email", "phone", "gender", "date_of_birth", "city", "country"]
 
 
-def stg_customers(raw_customers: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """One cleaned row per customer id: the latest registered.
+def latest_profiles(raw_customers: DataFrame, keys: list[str]) -> DataFrame:
+    """One landed profile row per key: the latest registered.
 
     Rows without id or email are dropped first.  Ties on registration time go
     to the later run date, then to the first by the remaining raw columns.
@@ -75,25 +75,36 @@ def stg_customers(raw_customers: DataFrame, loaded_at: Column | None = None) ->
     keyed = raw_customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull()).select(
         "customer_id", "registered_at", "run_date", *CUSTOMER_TIE_BREAK
     )
-    latest = first_per_key(
-        keyed,
-        ["customer_id"],
+    return first_per_key(
+        keyed, keys,
         [Sort("registered_at", descending=True), Sort("run_date", descending=True)]
         + [Sort(c) for c in CUSTOMER_TIE_BREAK],
     )
-    first = title_case("first_name")
-    last = title_case("last_name")
-    return latest.select(
+
+
+def clean_profile() -> dict[str, Column]:
+    """The cleaned values of a landed profile's columns."""
+    return {
+        "first_name": title_case("first_name"),
+        "last_name": title_case("last_name"),
+        "email": lower_text("email"),
+        "phone": trim_text("phone"),
+        "gender": lower_text("gender"),
+        "date_of_birth": utc_date("date_of_birth"),
+        "city": title_case("city"),
+        "country": title_case("country"),
+    }
+
+
+def stg_customers(raw_customers: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """One cleaned row per customer id: the latest registered."""
+    c = clean_profile()
+    return latest_profiles(raw_customers, ["customer_id"]).select(
         F.col("customer_id"),
-        first.alias("first_name"),
-        last.alias("last_name"),
-        full_name(first, last).alias("full_name"),
-        lower_text("email").alias("email"),
-        trim_text("phone").alias("phone"),
-        lower_text("gender").alias("gender"),
-        utc_date("date_of_birth").alias("date_of_birth"),
-        title_case("city").alias("city"),
-        title_case("country").alias("country"),
+        c["first_name"].alias("first_name"),
+        c["last_name"].alias("last_name"),
+        full_name(c["first_name"], c["last_name"]).alias("full_name"),
+        *[c[name].alias(name) for name in ("email", "phone", "gender", "date_of_birth", "city", "country")],
         F.col("registered_at"),
         _loaded_at(loaded_at),
     )

@@ -105,6 +105,12 @@ def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> D
     return spark.read.format(fmt).load(path)
 
 
+def stored_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table's newest committed version, or None before the first."""
+    path = current_version(spark, table_dir)
+    return spark.read.parquet(path) if path else None
+
+
 def store_table(df: DataFrame, table_dir: str) -> DataFrame:
     """Replace the table with ``df`` atomically and return the stored rows."""
     path = write_version(df, table_dir)

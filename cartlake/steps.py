@@ -272,7 +272,7 @@ def json_scalar(spark: SparkSession, base_dir: str) -> DataFrame:
     items = staging.cart_elements(_m(spark, base_dir).stg_orders)
     f = F.from_json("element", cartjson.ITEM_FIELDS)
     return items.select("order_id", "element", *[
-        cartjson.scalar_text(f[name]).alias(name) for name in ("id", "quantity", "price", "total", "discountPercentage")])
+        cartjson.scalar_text(f[name], F.col("element"), name).alias(name) for name in ("id", "quantity", "price", "total", "discountPercentage")])
 
 
 def json_encode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ REJECTED_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+ORDERS_WITH_MESSAGE = T.StructType(ORDER_MESSAGES.fields[:2] + STREAMING_ORDERS.fields)
+
 
 def configure_streaming(spark: SparkSession) -> SparkSession:
     """UTC session; RocksDB state store for large keyed state when none is chosen."""
@@ -74,13 +76,15 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
 
 
 def start_order_ingest(messages: DataFrame, table_dir: str, dead_letter_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, processing_time: str | None = None,
+                       keep_message: bool = False) -> StreamingQuery:
     """Parse messages, append accepted rows to the stream table and refused
-    ones to the dead-letter table, under one checkpoint."""
+    ones to the dead-letter table, under one checkpoint.  ``keep_message`` also
+    stores the message's id and publish time (``ORDERS_WITH_MESSAGE``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_order_messages(batch).persist()
         try:
-            _write_batch(accepted_events(parsed), table_dir, batch_id)
+            _write_batch(accepted_events(parsed, keep_message=keep_message), table_dir, batch_id)
             _write_batch(rejected_messages(parsed), dead_letter_dir, batch_id)
         finally:
             parsed.unpersist()
@@ -144,6 +148,24 @@ def product_status_counts(accepted: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Running events, distinct orders and amount per UTC event day and catalogue category.
+
+    An event belongs to the product whose id, as decimal text, equals its own;
+    without one, or without a category, it counts as ``unknown``.  Events
+    without a time form one NULL day.  No watermark: late events count too.
+    """
+    products = catalogue.select(F.col("product_id").cast("string").alias("product_id"), "category")
+    placed = accepted.join(products, "product_id", "left").select(
+        F.to_date("event_time").alias("event_date"), F.coalesce("category", F.lit("unknown")).alias("category"),
+        "order_id", "amount")
+    return _with_first_flags(placed, ["event_date", "category"], "order_id").groupBy("event_date", "category").agg(
+        F.sum("_event").cast("bigint").alias("events"),
+        F.sum("_first").cast("bigint").alias("orders"),
+        exact_sum(_events_only(F.col("amount"))).alias("total_amount"),
+    )
+
+
 def customer_totals(accepted: DataFrame) -> DataFrame:
     """Running events, distinct orders, amount and event-time range per customer."""
     flagged = _with_first_flags(accepted.select("customer_id", "order_id", "amount", "event_time"),

@@ -25,7 +25,7 @@ from cartlake.functions import cartjson
 EVENT_FIELDS = ["order_id", "customer_id", "product_id", "amount", "status", "event_time"]
 ALLOWED_FIELDS = EVENT_FIELDS + ["ingested_at"]
 REQUIRED_TEXT = ["order_id", "customer_id", "product_id"]
-ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 

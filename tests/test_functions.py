@@ -81,7 +81,8 @@ def items_of(spark, text):
     df = spark.createDataFrame([(text,)], "p string").select(F.explode(cartjson.typed_items("p")).alias("i"))
     return df.select(
         F.col("i.quantity").alias("q"),
-        cartjson.is_bad_integer(F.from_json("i.element", cartjson.ITEM_FIELDS)["quantity"]).alias("bad_q"),
+        cartjson.is_bad_integer(cartjson.scalar_text(
+            F.from_json("i.element", cartjson.ITEM_FIELDS)["quantity"], F.col("i.element"), "quantity")).alias("bad_q"),
         F.col("i.product_id").alias("id"),
         F.col("i.unit_price").alias("price"),
         F.col("i.element").alias("e"),
@@ -111,6 +112,11 @@ def test_cart_item_typing(spark):
     assert json.loads(rows[5].e) == {"id": 6, "quantity": 2.0} and "2.0" in rows[5].e
 
 
+def test_text_that_only_looks_like_a_number_or_nested_value_is_bad(spark):
+    cart = [{"id": "[5]"}, {"id": "12\n"}, {"id": 1, "quantity": "{x}"}, {"id": [5]}, {"id": 1, "quantity": {"x": 1}}]
+    assert [r.bad for r in items_of(spark, json.dumps(cart))] == [True, True, True, False, False]
+
+
 @pytest.mark.parametrize("text, n", [
     ('[{"id": 1}]', 1),
     (json.dumps(json.dumps([{"id": 1}, {"id": 2}])), 2),

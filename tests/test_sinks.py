@@ -41,8 +41,10 @@ def test_store_table_keeps_old_version_when_a_load_fails(spark, scratch):
     assert current[1].products == "[]" and current[1].user_id is None
 
 
-def test_wrong_type_fails_the_load(spark, scratch):
-    bad = json.dumps([{"id": "not a number", "userId": 1}])
+@pytest.mark.parametrize("record", [{"id": "not a number", "userId": 1}, {"id": 1, "products": {"a": 1}}, {"id": 1, "products": 5},
+                                    {"id": 1, "products": "abc"}, {"id": 1, "products": "[1]"}])
+def test_wrong_type_fails_the_load(spark, scratch, record):
+    bad = json.dumps([record])
     files = landed(spark, [("orders/c.json", "orders", D1, bad)])
     with pytest.raises(Exception):
         landing.load_bronze(files, "orders", D1, os.path.join(scratch, "t"))

@@ -31,6 +31,7 @@ CASES = [
     (b'{"order_id": "o9", "customer_id": "c1", "product_id": "7", "amount": "1"}', "bad_type"),
     (b'{"order_id": "o10", "customer_id": "c1", "product_id": "7", "amount": 1, "status": 3}', "bad_type"),
     (b'{"order_id": "o11", "customer_id": "c1", "product_id": "7", "amount": 1, "event_time": "2026-07-01T11:00:00Z"}', "bad_type"),
+    (b'{"order_id": "o12", "customer_id": "c1", "product_id": "7", "amount": 1, "event_time": "2026-07-01T11:00:00\\n"}', "bad_type"),
     (b'{"order_id": "o12", "customer_id": "c1", "product_id": "7", "amount": 1, "coupon": "X"}', "unknown_field"),
 ]
 
