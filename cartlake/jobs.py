@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
-from cartlake.plans import catalog, learning, marts, profile_history, quality, reports, schema_drift, staging
+from cartlake.plans import (
+    catalog,
+    learning,
+    lifetime_value,
+    marts,
+    profile_history,
+    quality,
+    recommendations,
+    reports,
+    schema_drift,
+    staging,
+)
 from cartlake.plans import current_orders as orders_state
 from cartlake.plans.models import ShopModels
 from cartlake.session import cut_lineage, work_dir
@@ -392,6 +403,27 @@ def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.repeat_purchase_model(_models(spark, base_dir).fct_orders)
 
 
+def product_recommendations(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """Ten catalogue products for each buyer that they haven't bought, with the hit rate on held-out purchases.
+
+    The learned list is used where it hits more often than the most-sold one.
+    """
+    m = _stored_models(spark, base_dir, ["stg_products", "int_order_items"])
+    bought = cut_lineage(recommendations.purchases(m.int_order_items, m.stg_products))
+    buyers = m.stg_orders.select(F.col("user_id").alias("customer_id"))
+    hits, most_sold_hits = recommendations.hit_rates(bought, m.stg_products, top)
+    learned = (hits or 0) >= (most_sold_hits or 0)
+    return recommendations.recommend(bought, buyers, m.stg_products, top, learned).join(
+        m.stg_products.select("product_id", F.col("title").alias("product_title")), "product_id").select(
+        "customer_id", "rank", "product_id", "product_title", "score", F.lit(learned).alias("learned"),
+        F.lit(hits).cast("double").alias("holdout_hit_rate"), F.lit(most_sold_hits).cast("double").alias("most_sold_hit_rate"))
+
+
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each buyer's expected net spend over the next 12 months, with the error on the last half-year."""
+    return lifetime_value.customer_lifetime_value(_models(spark, base_dir).fct_orders)
+
+
 def category_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next month's units and net revenue per category from its recent trend."""
     return learning.category_demand_forecast(_models(spark, base_dir).mart_revenue_by_category)
@@ -540,6 +572,12 @@ def stream_order_events_restart(spark: SparkSession, base_dir: str, cut=None) ->
                                      work_dir(spark, "stream_order_events_restart"), cut)
 
 
+def compact_stream_orders(spark: SparkSession, base_dir: str, rows_per_file: int = 100_000) -> DataFrame:
+    """The stream table after many small appends whose files were merged midway and at the end."""
+    return replay.ingest_and_merge(spark, Tables(spark, base_dir).order_messages, work_dir(spark, "compact_stream_orders"),
+                                   rows_per_file)
+
+
 def stream_customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals per streamed customer."""
     return _run_running(spark, base_dir, "stream_customer_totals", stream_jobs.customer_totals,

@@ -125,6 +125,28 @@ def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
     return [os.path.join(table_dir, r.version, r.part) for r in newest.where("has_rows").collect()]
 
 
+def emptied_partitions(spark: SparkSession, table_dir: str) -> set[str]:
+    """Partitions (``<col>=<value>/...``) that a version has replaced with nothing, or whose rows it has merged elsewhere."""
+    newest = _committed(spark, table_dir).where("part is not null").groupBy("part").agg(
+        F.max_by("has_rows", "version").alias("has_rows"))
+    return {r.part for r in newest.where("not has_rows").collect()}
+
+
+def merge_partitions(spark: SparkSession, table_dir: str, schema, column: str, merged, rows_per_file: int) -> int:
+    """Put the rows of all current partitions into the one where ``column`` is ``merged``; returns their number.
+
+    The partitions that held them are replaced with nothing in the same commit,
+    so readers see either the old files or the merged ones.  These hold about
+    ``rows_per_file`` rows each.
+    """
+    current = read_partitions(spark, table_dir, schema)
+    rows = current.count()
+    if rows:
+        write_version(current.withColumn(column, F.lit(merged).cast(current.schema[column].dataType)).repartition(
+            -(-rows // rows_per_file)), table_dir, [column], replaced=current.select(column).distinct())
+    return rows
+
+
 def read_partitions(spark: SparkSession, table_dir: str, schema, fmt: str = "parquet") -> DataFrame:
     """The table as the newest committed version of each partition.
 

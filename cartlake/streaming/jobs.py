@@ -65,14 +65,30 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
+MERGED = -1
+"""The batch id under which merged batches are stored."""
+
+
+def merge_batches(spark: SparkSession, table_dir: str, schema: T.StructType, rows_per_file: int = 100_000) -> int:
+    """Merge the small files of a stopped stream's table; returns its rows.
+
+    The stream can go on afterwards.  Old files stay readable until the merged
+    ones are committed.
+    """
+    return sinks.merge_partitions(spark, table_dir, _with_batch(schema), "batch_id", MERGED, rows_per_file)
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     sinks.write_version(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table_dir, ["batch_id"])
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All micro-batches of a stream table (newest version of each), with ``batch_id``."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return sinks.read_partitions(spark, table_dir, with_batch)
+    return sinks.read_partitions(spark, table_dir, _with_batch(schema))
 
 
 def start_order_ingest(messages: DataFrame, table_dir: str, dead_letter_dir: str, checkpoint_dir: str,
@@ -81,11 +97,16 @@ def start_order_ingest(messages: DataFrame, table_dir: str, dead_letter_dir: str
     """Parse messages, append accepted rows to the stream table and refused
     ones to the dead-letter table, under one checkpoint.  ``keep_message`` also
     stores the message's id and publish time (``ORDERS_WITH_MESSAGE``)."""
+    # A resumed stream may run its last batch again, although its rows have been merged meanwhile.
+    merged = {d: sinks.emptied_partitions(messages.sparkSession, d) for d in (table_dir, dead_letter_dir)}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_order_messages(batch).persist()
         try:
-            _write_batch(accepted_events(parsed, keep_message=keep_message), table_dir, batch_id)
-            _write_batch(rejected_messages(parsed), dead_letter_dir, batch_id)
+            for rows, folder in ((accepted_events(parsed, keep_message=keep_message), table_dir),
+                                 (rejected_messages(parsed), dead_letter_dir)):
+                if f"batch_id={batch_id}" not in merged[folder]:
+                    _write_batch(rows, folder, batch_id)
         finally:
             parsed.unpersist()
 

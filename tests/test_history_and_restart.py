@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cartlake import jobs
 from cartlake.plans import profile_history, staging
+from cartlake.sources import sinks
+from cartlake.streaming import jobs as stream_jobs
 from cartlake.streaming import replay
 
 PROFILE = profile_history.PROFILE
@@ -75,3 +77,32 @@ def test_a_restarted_ingest_neither_loses_nor_repeats(spark, data_root, scratch)
         assert runs == ({1, 2} if cut is None else {2})
         # Nothing new has arrived.
         assert replay.catch_up(spark, root).count() == got.count()
+
+
+def test_merged_files_keep_every_row(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    messages = spark.read.parquet(os.path.join(base, "order_messages.parquet"))
+    cols = ["order_id", "customer_id", "product_id", "amount", "status", "event_time"]
+    once = jobs.stream_order_events(spark, base).select(*cols)
+    got = replay.ingest_and_merge(spark, messages, scratch, rows_per_file=500, appends=6)
+    rows = got.count()
+    assert rows == once.count() and got.select(*cols).exceptAll(once).count() == 0
+    assert got.select("data_file").distinct().count() <= 1 + 2 * rows / 500
+    table = os.path.join(scratch, "streaming_orders")
+    assert len(sinks.current_folders(spark, table)) == 1 and len(os.listdir(os.path.join(scratch, "checkpoint", "commits"))) >= 12
+    kept = {(r.message_id, r.ingested_at) for r in got.collect()}
+    assert stream_jobs.merge_batches(spark, table, stream_jobs.ORDERS_WITH_MESSAGE, 500) == rows
+    again = stream_jobs.read_stream_table(spark, table, stream_jobs.ORDERS_WITH_MESSAGE)
+    assert {(r.message_id, r.ingested_at) for r in again.collect()} == kept
+
+
+def test_a_batch_run_again_after_a_merge_adds_nothing(spark, data_root, scratch):
+    messages = spark.read.parquet(os.path.join(data_root, "odd", "order_messages.parquet"))
+    replay.deliver(messages, os.path.join(scratch, "inbox"))
+    rows = replay.catch_up(spark, scratch).count()
+    stream_jobs.merge_batches(spark, os.path.join(scratch, "streaming_orders"), stream_jobs.ORDERS_WITH_MESSAGE)
+    # As if the stream had stopped before it noted the end of its last batch.
+    commits = os.path.join(scratch, "checkpoint", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    assert replay.catch_up(spark, scratch).count() == rows
