@@ -19,14 +19,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.storage import corpus_table
+from cartlake.llm.storage import corpus_table, store
 
 FIT_TEXTS = 3000
 """Labelled texts of each kind that the dictionaries are trained on, at most."""
 
+FIT_TASKS = 32
+"""Tasks that share these texts."""
+
 COMMON_WORDS = 20_000
 FRAGMENT_LENGTHS = range(4, 13)
 MOST_FRAGMENTS = 256
@@ -63,31 +66,60 @@ def fragments(word: str) -> set[str]:
     return {word[at:at + n] for n in FRAGMENT_LENGTHS for at in range(len(word) - n + 1)}
 
 
-def toxic_fragments(held: Counter, toxic: Counter, ordinary: Counter, least: float) -> list[str]:
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, toxic) to a text's words: 1 if it is toxic, and how often it has the word, by kind of text."""
+    for batch in batches:
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            words = Counter(text_words(text.as_py()))
+            n, none = pa.array(words.values(), pa.int64()), pa.array([0] * len(words), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array([int(toxic)] * len(words), pa.int64()), n if toxic else none,
+                 none if toxic else n], ["word", "held", "toxic", "ordinary"])
+
+
+def _pieces_of(words: DataFrame, among: set[str] | None = None) -> DataFrame:
+    """(piece, word, held, toxic, ordinary) for each piece of each word, or for those ``among`` given ones."""
+    sent = words.sparkSession.sparkContext.broadcast(among)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = sent.value
+        for batch in batches:
+            found = [(piece, row) for row, word in enumerate(batch.column(0).to_pylist())
+                     for piece in (fragments(word) if chosen is None else fragments(word) & chosen)]
+            rows = pa.array([row for _, row in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([piece for piece, _ in found], pa.string()),
+                                              *(column.take(rows) for column in batch.columns)], ["piece", *batch.schema.names])
+
+    return words.mapInArrow(split, "piece string, word string, held long, toxic long, ordinary long")
+
+
+def toxic_fragments(words: DataFrame, often: float, least: float) -> list[str]:
     """Pieces of words that mark toxic texts, by the texts that each adds.
 
-    ``held`` counts the toxic texts with each word; ``toxic`` and ``ordinary``
-    count its occurrences.  Rates are compared, so a piece that ordinary texts
-    use now and then still counts.  The piece that explains most comes first,
-    and the words that it explains count no more.
+    ``words`` counts, per word, the toxic texts that hold it, and its occurrences
+    in toxic and in ordinary texts.  Rates are compared, so a piece that ordinary
+    texts use now and then still counts.  The piece that explains most comes
+    first, and the words that it explains count no more.
+
+    Tasks count the pieces; only those that can be chosen, and the words that
+    hold them, come to the driver.
     """
-    often = TIMES_AS_OFTEN * toxic.total() / max(1, ordinary.total())
-    words = {w: n for w, n in held.items() if toxic[w] > often * ordinary[w]}
-    holders = defaultdict(list)
-    for word in words:
-        for piece in fragments(word):
-            holders[piece].append(word)
-    holders = {p: ws for p, ws in holders.items() if sum(words[w] for w in ws) >= least}
-    elsewhere = Counter()
-    for word, n in ordinary.items():
-        for piece in fragments(word) & holders.keys():
-            elsewhere[piece] += n
-    left = dict(words)
+    marked = words.where(F.col("toxic") > often * F.col("ordinary"))
+    held = _pieces_of(marked).groupBy("piece").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic")).where(
+        F.col("held") >= least)
+    times_toxic = {r.piece: r.toxic for r in held.select("piece", "toxic").toLocalIterator()}
+    elsewhere = {r.piece: r.n for r in _pieces_of(words.where("ordinary > 0"), set(times_toxic)).groupBy("piece").agg(
+        F.sum("ordinary").alias("n")).toLocalIterator()}
+    able = {piece for piece, n in times_toxic.items() if n > often * elsewhere.get(piece, 0)}
+    holders, left, toxic = defaultdict(list), {}, {}
+    for r in _pieces_of(marked, able).toLocalIterator():
+        holders[r.piece].append(r.word)
+        left[r.word], toxic[r.word] = r.held, r.toxic
 
     def order(piece: str) -> tuple[float, int, str]:
         new = [w for w in holders[piece] if w in left]
         n, times = sum(left[w] for w in new), sum(toxic[w] for w in new)
-        return -n if n >= least and times > often * elsewhere[piece] else 0, -len(piece), piece
+        return -n if n >= least and times > often * elsewhere.get(piece, 0) else 0, -len(piece), piece
 
     queue, found = [order(p) for p in holders], []
     heapq.heapify(queue)
@@ -136,34 +168,56 @@ class Model:
     chances: list[float]
 
 
-def fit(texts: list[str | None], toxic: list[bool], ordinary_weight: float = 1.0) -> Model:
-    """Train on labelled texts.  ``ordinary_weight`` is the number that each ordinary one stands for."""
-    counts, held, kinds = {True: Counter(), False: Counter()}, Counter(), Counter()
-    for text, label in dict.fromkeys(zip(texts, toxic, strict=True)):  # copies count once
-        counts[label].update(text_words(text))
-        kinds[label] += 1
-        if label:
-            held.update(set(text_words(text)))
-    least = CHANCE / np.log(1 + (kinds[False] + 1) / (kinds[True] + 1))
-    pieces = toxic_fragments(held, counts[True], counts[False], max(2.0, least))
-    common = [w for w, _ in counts[False].most_common(COMMON_WORDS) if not any(p in f" {w} " for p in pieces)]
-    marked = []
-    for piece in pieces:
-        holding = Counter({w: n for w, n in counts[True].items() if piece in f" {w} "})
-        marked += [w for w, _ in holding.most_common(FRAGMENT_WORDS)]
+def fit(labelled: DataFrame, ordinary_weight: float = 1.0) -> Model:
+    """Train on the columns ``text`` and ``toxic`` (boolean) of a stored table.
+
+    ``ordinary_weight`` is the number that each ordinary text stands for.  The
+    texts stay in the tasks; the driver gets counts and the dictionaries' words.
+    """
+    once = labelled.distinct()  # copies count once
+    kinds = {r.toxic: r["count"] for r in once.groupBy("toxic").count().collect()}
+    words = store(once.mapInArrow(_counted_words, "word string, held long, toxic long, ordinary long").groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("held", "toxic", "ordinary")]), "toxicity-words")
+    totals = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    least = CHANCE / np.log(1 + (kinds.get(False, 0) + 1) / (kinds.get(True, 0) + 1))
+    pieces = toxic_fragments(words, TIMES_AS_OFTEN * (totals[0] or 0) / max(1, totals[1] or 0), max(2.0, float(least)))
+
+    # Many words are equally rare; their hash picks among them, as their names would favour some beginnings.
+    frequent = words.where("ordinary > 0").orderBy(F.desc("ordinary"), F.xxhash64("word"), "word").limit(COMMON_WORDS).collect()
+    common = [r.word for r in frequent if not any(p in f" {r.word} " for p in pieces)]
+    by_count = Window.partitionBy("piece").orderBy(F.desc("toxic"), F.xxhash64("word"), "word")
+    holding = defaultdict(list)
+    for r in _pieces_of(words.where("toxic > 0"), set(pieces)).withColumn("at", F.row_number().over(by_count)).where(
+            F.col("at") <= FRAGMENT_WORDS).orderBy("piece", "at").collect():
+        holding[r.piece].append(r.word)
+    marked = [word for piece in pieces for word in holding[piece]]
     model = Model(" ".join([*reversed(common), ""]).encode(),
                   " ".join([*reversed(marked), "".join(reversed(pieces))]).encode(), [])
-    gauge = Gauge(model.common, model.toxic)
-    gains = np.array([gauge.gain(text) for text in texts], int)
-    weights = np.where(toxic, 1.0, ordinary_weight)
-    prior = float((weights * np.array(toxic, bool)).sum() / weights.sum()) if len(texts) else 0.0
-    for gain in range(int(gains.max(initial=0)) + 1):
-        at = gains == gain
-        chance = ((weights * np.array(toxic, bool))[at].sum() + prior) / (weights[at].sum() + 1)
-        model.chances.append(max([float(chance), *model.chances[-1:]]))
+
+    gains = _with_gains(labelled, model).groupBy("gain", "toxic").count().collect()
+    weights = defaultdict(float)
+    for r in gains:
+        weights[r.gain, r.toxic] = r["count"] * (1.0 if r.toxic else ordinary_weight)
+    toxic = sum(w for (_, label), w in weights.items() if label)
+    prior = toxic / (sum(weights.values()) or 1.0)
+    for gain in range(max((r.gain for r in gains), default=0) + 1):
+        chance = (weights[gain, True] + prior) / (weights[gain, True] + weights[gain, False] + 1)
+        model.chances.append(max([chance, *model.chances[-1:]]))
     return model
 
 
+def _with_gains(labelled: DataFrame, model: Model) -> DataFrame:
+    sent = labelled.sparkSession.sparkContext.broadcast((model.common, model.toxic))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gauge = Gauge(*sent.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([gauge.gain(text.as_py()) for text in batch.column(0)], pa.int64()),
+                                              batch.column(1)], ["gain", "toxic"])
+
+    return labelled.select("text", "toxic").mapInArrow(measure, "gain long, toxic boolean")
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "toxic") -> Model:
     """Train on at most ``FIT_TEXTS`` labelled rows of each kind, chosen by a hash of their id."""
@@ -172,10 +226,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     chosen = [known.where(F.col(label_col) == kind).orderBy(F.xxhash64(id_col), id_col).limit(FIT_TEXTS)
               for kind in (0, 1)]
     sample = chosen[0].unionByName(chosen[1])
-    rows = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(text_col, label_col).toArrow()
+    labelled = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(
+        F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic"))
     weight = sizes.get(0, 0) / max(1, min(sizes.get(0, 0), FIT_TEXTS)) * min(sizes.get(1, 0), FIT_TEXTS) / max(
         1, sizes.get(1, 0))
-    return fit(rows.column(0).to_pylist(), [x == 1 for x in rows.column(1).to_pylist()], weight or 1.0)
+    return fit(store(labelled.repartition(FIT_TASKS), "toxicity-labelled"), weight or 1.0)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

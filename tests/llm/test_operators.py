@@ -209,7 +209,7 @@ def test_toxic_words_are_learned_and_found_in_new_texts(spark, docs):
     texts = [" ".join(rng.choices(WORDS, k=80)) for _ in range(300)]
     labels = [i % 4 == 0 for i in range(300)]
     texts = [t + " grumblefrump " + t[:40] if bad else t for t, bad in zip(texts, labels, strict=True)]
-    model = compression_toxicity.fit(texts[:200], labels[:200])
+    model = compression_toxicity.fit(spark.createDataFrame(list(zip(texts[:200], labels[:200])), "text string, toxic boolean"))
     gauge = compression_toxicity.Gauge(model.common, model.toxic)
     scores = [model.chances[min(gauge.gain(t), len(model.chances) - 1)] >= 0.3 for t in texts[200:]]
     assert np.mean(np.array(scores) == np.array(labels[200:])) > 0.95
@@ -217,7 +217,7 @@ def test_toxic_words_are_learned_and_found_in_new_texts(spark, docs):
     assert scored.count() == docs.count() and scored.where("toxicity BETWEEN 0 AND 1").count() == docs.count()
 
 
-def test_markers_that_ordinary_texts_use_now_and_then_still_count():
+def test_markers_that_ordinary_texts_use_now_and_then_still_count(spark):
     rng = random.Random(6)
     # Made-up texts; toxic ones often use words with an invented beginning, ordinary ones rarely.
     texts, labels = [], [i % 8 == 0 for i in range(800)]
@@ -225,7 +225,7 @@ def test_markers_that_ordinary_texts_use_now_and_then_still_count():
         marked = 6 if bad else rng.random() < 0.2
         words = rng.choices(WORDS, k=100) + ["zorquim" + rng.choice(WORDS)[:3] for _ in range(marked)]
         texts.append(" ".join(rng.sample(words, len(words))))
-    model = compression_toxicity.fit(texts[:600], labels[:600])
+    model = compression_toxicity.fit(spark.createDataFrame(list(zip(texts[:600], labels[:600])), "text string, toxic boolean"))
     gauge = compression_toxicity.Gauge(model.common, model.toxic)
     found = np.array([model.chances[min(gauge.gain(t), len(model.chances) - 1)] >= 0.3 for t in texts[600:]])
     assert found[labels[600:]].mean() > 0.9 and found[~np.array(labels[600:])].mean() < 0.05
