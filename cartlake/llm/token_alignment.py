@@ -1,10 +1,10 @@
 """Aligns the tokens that two tokenizers cut the same text into.
 
-One tokenizer is a byte-level BPE of the tokenizers library, the other a
-SentencePiece BPE.  Neither joins text across a space that follows a word, so a
-text is aligned word by word, and each distinct word only once.  Within a word,
-the ends of the tokens of each kind are kept in a dictionary; ends that both
-have cut the tokens into groups.
+One tokenizer is a byte-level BPE in the tokenizers library's format, the other
+a SentencePiece BPE.  The ends of each one's tokens are kept in a dictionary that
+leads to the token; ends that both have cut the tokens into groups.  Neither
+joins text across a space that follows a word, so long texts are aligned in parts
+that end there.
 
 Two tokens are linked where they end at the same byte.  The bytes of one are
 then the end of the other's, so the two vocabularies alone bound the pairs that
@@ -13,31 +13,32 @@ can ever be linked, and counts of all pairs are small enough to send to tasks.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, compress, pairwise
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from cartlake.llm.storage import corpus_table, store, tokenizer_file
+from cartlake.llm.words import shards_of
 
-WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
-"""Text from a space that follows a word up to the next such space."""
 WORD_END = re.compile(r"(?<=\S)(?= )")
+TEXT_PART = 1 << 18
+"""Characters that are aligned at once, and on to the end of the word."""
+LONG_BLANK = re.compile(r"(?<!\s)\s{100000}")
 
-TEXT_PART = 1 << 20
-"""Characters that are cut into words at once."""
-KNOWN_WORDS = 100_000
-"""Aligned words after which a task forgets those that it hasn't met again meanwhile."""
+PRETOKENS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+"""What a byte-level BPE merges within: contractions, words, numbers, signs and white space."""
 
 SPACE_PIECE = "▁"
 
@@ -65,10 +66,27 @@ def pairs_that_end_alike(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return np.array(sorted(found), np.int64)
 
 
-def pair_code(a: int, b: int) -> int:
+def pair_code(a, b):
+    """One number for two ids, or an array of them for two arrays."""
     return a << 32 | b
 
 
+def byte_level_encoding(model: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoding that a byte-level BPE's JSON text describes, and the bytes of its ids."""
+    values = byte_characters()
+    bpe = json.loads(model)["model"]
+    merged = [bpe["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in bpe["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids don't follow the order of the merges")
+    ids = [bpe["vocab"][c] for c in values] + merged
+    token_of = {i: token for token, i in bpe["vocab"].items()}
+    ranks = {bytes(values[c] for c in token_of[i]): i for i in ids}
+    data = [b""] * (max(ids) + 1)
+    for token, i in ranks.items():
+        data[i] = token
+    return tiktoken.Encoding("byte-level", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={}), data
+
+
 class Aligned(NamedTuple):
     """Tokens of each kind, groups, the groups' ids as text, and the numbers of the linked pairs."""
 
@@ -90,16 +108,12 @@ def joined(parts: list[Aligned]) -> Aligned:
 
 
 class Aligner:
-    """Aligns texts; ``a`` is a tokenizer's JSON text, ``b`` a SentencePiece model."""
+    """Aligns texts; ``a`` is a byte-level BPE's JSON text, ``b`` a SentencePiece model."""
 
     def __init__(self, a: str, b: bytes, pairs: np.ndarray | None = None):
-        self.a, self.b = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True  # their names are plain text
-        values = byte_characters()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(values[c] for c in token) if all(c in values for c in token) else b""
+        self.model = a
+        self.a, self.a_bytes = byte_level_encoding(a)
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         if any(SPACE_PIECE in piece.lstrip(SPACE_PIECE) for piece in pieces):
             raise ValueError("the SentencePiece model joins text across spaces")
@@ -107,53 +121,48 @@ class Aligner:
                         for i, piece in enumerate(pieces)]
         self.pairs = pairs_that_end_alike(self.a_bytes, self.b_bytes) if pairs is None else pairs
         self.space = [self.b.piece_to_id(SPACE_PIECE)]
-        self.known: dict[str, Aligned | None] = {}
-        self.known_before: dict[str, Aligned | None] = {}
-
-    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        # The model adds the first space itself, but for an empty text.
-        return a, [ids or self.space for ids in self.b.encode([word[1:] for word in words], num_threads=1)]
-
-    def _align(self, words: list[str]) -> Iterator[Aligned | None]:
-        """Align words, laid end to end; None for one that its tokens don't give back."""
-        a, b = self._encode(words)
-        right = [b"".join([self.a_bytes[i] for i in x]) == word.encode() == b"".join([self.b_bytes[i] for i in y])
-                 for word, x, y in zip(words, a, b, strict=True)]
-        a_ids, b_ids = ([i for ids in compress(kind, right) for i in ids] for kind in (a, b))
-        a_ends = {end: i for i, end in enumerate(accumulate([len(self.a_bytes[i]) for i in a_ids]), 1)}
-        b_ends = {end: i for i, end in enumerate(accumulate([len(self.b_bytes[i]) for i in b_ids]), 1)}
-        common = sorted(a_ends.keys() & b_ends.keys())
-        a_cuts, b_cuts = [0, *map(a_ends.__getitem__, common)], [0, *map(b_ends.__getitem__, common)]
-        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
-        groups = [",".join(a_text[a1:a2]) + "|" + ",".join(b_text[b1:b2])
-                  for (a1, a2), (b1, b2) in zip(pairwise(a_cuts), pairwise(b_cuts), strict=True)]
-        links = [pair_code(a_ids[i - 1], b_ids[j - 1]) for i, j in zip(a_cuts[1:], b_cuts[1:], strict=True)]
-        numbers = np.searchsorted(self.pairs, np.array(links, np.int64)).astype("<i4").tobytes()
-        group_of_cut, a_at, first = {cut: g for g, cut in enumerate(a_cuts)}, 0, 0
-        for x, y, whole in zip(a, b, right, strict=True):
-            if not whole:
-                yield None
-                continue
-            a_at += len(x)
-            last = group_of_cut[a_at]  # both kinds end where a word does
-            yield Aligned(len(x), len(y), last - first, ";".join(groups[first:last]), numbers[4 * first:4 * last])
-            first = last
-
-    def _words(self, words: list[str]) -> list[Aligned | None]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.known_before = {}, self.known
-        new = []
-        for word in set(words):
-            if word in self.known:
-                continue
-            if word in self.known_before:
-                self.known[word] = self.known_before[word]
-            else:
-                new.append(word)
-        if new:
-            self.known.update(zip(new, self._align(new), strict=True))
-        return [self.known[word] for word in words]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
+        self.names = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
+
+    @cached_property
+    def plain(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.model)
+        tokenizer.encode_special_tokens = True  # their names are plain text
+        return tokenizer
+
+    def _encode(self, part: str) -> tuple[np.ndarray, list[int]]:
+        # tiktoken is several times faster, but its search for a blank's end can't hold a very long one.
+        a = (self.plain.encode(part, add_special_tokens=False).ids if LONG_BLANK.search(part)
+             else self.a.encode_to_numpy(part, disallowed_special=()))
+        # The SentencePiece model adds the first space itself, but for an empty text.
+        return np.asarray(a, np.int64), self.b.encode(part[1:]) or self.space
+
+    def _align(self, part: str) -> Aligned | None:
+        """Align text that starts with a space; None if its tokens don't give it back."""
+        a, b_ids = self._encode(part)
+        data = part.encode()
+        if b"".join([self.b_bytes[i] for i in b_ids]) != data:
+            return None
+        b = np.array(b_ids, np.int64)
+        # Dictionaries from an end to the tokens up to it, with an entry for each byte offset.
+        a_upto, b_upto = np.zeros(len(data) + 1, np.int32), np.zeros(len(data) + 1, np.int32)
+        a_upto[np.cumsum(self.a_lengths[a])] = np.arange(1, len(a) + 1)
+        b_upto[np.cumsum(self.b_lengths[b])] = np.arange(1, len(b) + 1)
+        common = np.flatnonzero((a_upto > 0) & (b_upto > 0))
+        a_cuts, b_cuts = a_upto[common], b_upto[common]
+        links = pair_code(a[a_cuts - 1], b[b_cuts - 1])
+        return Aligned(len(a), len(b), len(common), self._groups(a, b, a_cuts, b_cuts),
+                       np.searchsorted(self.pairs, links).astype("<i4").tobytes())
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The ids of each group, those of ``a`` first; a mark follows each id."""
+        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        a_marks, b_marks = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_marks[a_cuts - 1], b_marks[b_cuts - 1] = 1, 2
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.repeat(b_cuts - b_sizes, a_sizes)] = 3 * a + a_marks
+        names[np.arange(len(b)) + np.repeat(a_cuts, b_sizes)] = 3 * b + b_marks
+        return "".join([self.names[i] for i in names.tolist()])[:-1]
 
     def align(self, text: str | None) -> Aligned:
         """All of a text; without tokens if it is empty or they don't give it back."""
@@ -163,10 +172,10 @@ class Aligner:
         while at < len(text):
             end = WORD_END.search(text, min(len(text), at + TEXT_PART))
             end = end.start() if end else len(text)
-            words = self._words(WORD.findall(text, at, end))
-            if None in words:
+            part = self._align(text[at:end])
+            if part is None:
                 return NOTHING
-            parts.append(joined(words))
+            parts.append(part)
             at = end
         return joined(parts)
 
@@ -203,14 +212,16 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_
     sent = docs.sparkSession.sparkContext.broadcast((tokenizers.a, tokenizers.b, tokenizers.pairs))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         aligner = Aligner(*sent.value)
         for batch in batches:
-            rows = [aligner.align(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
-                pa.array([r.groups for r in rows], pa.string()), pa.array([r.links for r in rows], pa.binary())],
-                ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+            at = 0
+            for texts in shards_of(batch.column(1)):
+                rows = [aligner.align(text.as_py()) for text in texts]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(at, len(texts)), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
+                    pa.array([r.groups for r in rows], pa.string()), pa.array([r.links for r in rows], pa.binary())],
+                    ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+                at += len(texts)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([texts.schema["id"], *(T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups")),

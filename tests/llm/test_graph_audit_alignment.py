@@ -142,3 +142,17 @@ def test_alignment_equals_whole_texts(docs):
         assert r.groups == ";".join(groups)
         assert (r.n_best, r.count_sum) == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
     assert token_alignment.rate_links(token_alignment.align_tokens(docs.limit(0), pair), pair).count() == 0
+
+
+def test_long_texts_are_aligned_in_parts():
+    """Each kind's ids, read from the groups, are those of the whole text, whatever blanks and words it holds."""
+    a = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    b = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    pair = token_alignment.tokenizer_pair()
+    text = "some words, 日本語 \n" * 30_000 + " " * 1_100_000 + "end " + "x1" * 150_000 + " \n\n last"
+    aligned = token_alignment.Aligner(pair.a, pair.b, pair.pairs).align(text)
+    first, second = zip(*(group.split("|") for group in aligned.groups.split(";")), strict=True)
+    assert ",".join(first) == ",".join(map(str, a.encode(" " + text, add_special_tokens=False).ids))
+    assert ",".join(second) == ",".join(map(str, b.encode(text)))
+    assert aligned.n_groups == len(first) == len(aligned.links) // 4
