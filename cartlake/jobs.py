@@ -23,6 +23,7 @@ from cartlake.plans import (
     learning,
     lifetime_value,
     marts,
+    point_in_time,
     profile_history,
     quality,
     recommendations,
@@ -287,6 +288,11 @@ def category_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_month_over_month(_models(spark, base_dir).mart_revenue_by_category)
 
 
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category revenue changes by units, price, and products newly or no longer sold."""
+    return reports.revenue_change_drivers(_models(spark, base_dir).int_order_items)
+
+
 def category_running_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative category revenue month by month."""
     return reports.category_running_revenue(_models(spark, base_dir).mart_revenue_by_category)
@@ -357,6 +363,12 @@ def customer_profile_history(spark: SparkSession, base_dir: str, table_dir: str
                                          table_dir or work_dir(spark, "customer_profile_history"))
 
 
+def point_in_time_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with the list price, category and buyer's place of the order date."""
+    m = _models(spark, base_dir)
+    return point_in_time.point_in_time_order_lines(m.stg_orders, m.raw_products, m.raw_customers)
+
+
 def revenue_cube(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Revenue by month, category, country and outcome with every subtotal, stored as a table."""
     m = _models(spark, base_dir)

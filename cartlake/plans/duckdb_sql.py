@@ -417,6 +417,56 @@ left join mart_revenue_by_category p
 where c.month_start is not null
 """
 
+REVENUE_CHANGE_DRIVERS = f"""
+with sold as (
+    select coalesce(product_category, 'unknown') as category, coalesce(cast(product_id as varchar), '') as product,
+           {_month('order_date')} as month, sum(quantity) as u, {_xsum('discounted_line_total')} as r
+    from int_order_items
+    where order_date is not null and quantity is not null and discounted_line_total is not null
+    group by all
+), months as (
+    select a.category, a.month, b.month as before
+    from (select distinct category, month from sold) a join (select distinct category, month from sold) b
+      on a.category = b.category and a.month = cast(b.month + interval 1 month as date)
+), sides as (
+    select m.category, m.month, p.product, coalesce(n.u, 0) as u1, coalesce(n.r, 0) as r1,
+           coalesce(o.u, 0) as u0, coalesce(o.r, 0) as r0
+    from months m join (select distinct category, product from sold) p on p.category = m.category
+    left join sold n on n.category = m.category and n.product = p.product and n.month = m.month
+    left join sold o on o.category = m.category and o.product = p.product and o.month = m.before
+)
+select month as month_start, category, {_xsum('r1')} as net_revenue, {_xsum('r0')} as prev_net_revenue,
+       sum(case when u0 > 0 and u1 > 0 then (u1 - u0) * r0 / u0 else 0 end) as volume_effect,
+       sum(case when u0 > 0 and u1 > 0 then r1 - u1 * r0 / u0 else 0 end) as price_effect,
+       sum(case when u0 > 0 and u1 > 0 then 0 else r1 end) as new_effect,
+       sum(case when u0 > 0 and u1 > 0 then 0 else -r0 end) as lost_effect
+from sides group by month, category
+"""
+
+POINT_IN_TIME_ORDER_LINES = f"""
+with catalogue as (
+    select product_id, run_date, case when isfinite(price) then price end as price, lower({_trim('category')}) as category
+    from raw_products where product_id is not null
+    qualify row_number() over (
+        partition by product_id, run_date
+        order by title nulls last, raw_products.category nulls last, description nulls last, image nulls last,
+                 raw_products.price nulls last) = 1
+), profiles as (
+    select customer_id, run_date, {_title('city')} as city, {_title('country')} as country
+    from raw_customers where customer_id is not null and email is not null
+    qualify row_number() over (
+        partition by customer_id, run_date
+        order by registered_at desc nulls last, first_name nulls last, last_name nulls last, email nulls last,
+                 phone nulls last, gender nulls last, date_of_birth nulls last, raw_customers.city nulls last,
+                 raw_customers.country nulls last) = 1
+)
+select i.order_id, i.user_id, i.order_date, i.product_id, i.quantity, i.unit_price, p.price as list_price,
+       p.category as list_category, c.city as customer_city, c.country as customer_country
+from int_order_items i
+asof left join catalogue p on i.product_id = p.product_id and i.order_date >= p.run_date
+asof left join profiles c on cast(i.user_id as varchar) = c.customer_id and i.order_date >= c.run_date
+"""
+
 CATEGORY_RUNNING_REVENUE = """
 select month_start, product_category, net_revenue,
        cast(sum(cast(net_revenue as decimal(28,6))) over w as double) as running_net_revenue,
@@ -939,6 +989,8 @@ QUERY_SQL = {
     "discount_band_summary": with_models(DISCOUNT_BAND_SUMMARY, _SILVER),
     "price_mismatch_lines": with_models(PRICE_MISMATCH_LINES, _SILVER),
     "category_month_over_month": with_models(CATEGORY_MONTH_OVER_MONTH, _SILVER + ["mart_revenue_by_category"]),
+    "revenue_change_drivers": with_models(REVENUE_CHANGE_DRIVERS, _SILVER),
+    "point_in_time_order_lines": with_models(POINT_IN_TIME_ORDER_LINES, _SILVER),
     "category_running_revenue": with_models(CATEGORY_RUNNING_REVENUE, _SILVER + ["mart_revenue_by_category"]),
     "orphan_order_customers": with_models(ORPHAN_ORDER_CUSTOMERS, ["stg_orders", "stg_customers"]),
     "customer_registrations_by_month": with_models(CUSTOMER_REGISTRATIONS_BY_MONTH, ["stg_customers"]),

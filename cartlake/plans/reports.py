@@ -352,6 +352,36 @@ def category_month_over_month(mart: DataFrame) -> DataFrame:
                          growth.alias("growth_pct"))
 
 
+def revenue_change_drivers(items: DataFrame) -> DataFrame:
+    """What changed each category's net revenue since the calendar month before.
+
+    A product sold in both months adds a volume effect, its change in units at
+    the old revenue per unit, and a price effect, the rest of its change.  Other
+    products are newly sold or no longer sold.  The four effects add up to the
+    change.  Lines without date, quantity or total are left out.
+    """
+    sold = items.dropna(subset=["order_date", "quantity", "discounted_line_total"]).groupBy(
+        month_start("order_date").alias("month"), F.coalesce("product_category", F.lit("unknown")).alias("category"), "product_id",
+    ).agg(F.sum("quantity").alias("units"), exact_sum("discounted_line_total").alias("revenue"))
+    # Each month's sums also count as those before the next month, so months meet in a grouping instead of a join.
+    both = sold.select("category", "product_id", "units", "revenue", F.explode(F.array(
+        F.struct(F.col("month").alias("month_start"), F.lit(True).alias("now")),
+        F.struct(F.add_months("month", 1).alias("month_start"), F.lit(False).alias("now")))).alias("m"),
+    ).select("category", "product_id", "units", "revenue", "m.*")
+    products = both.groupBy("month_start", "category", "product_id").agg(*[
+        F.max(F.when(F.col("now") == now, F.col(value))).alias(f"{value}{int(now)}")
+        for value in ("units", "revenue") for now in (False, True)])
+    kept = _zero((F.col("units0") > 0) & (F.col("units1") > 0), False)
+    at_old_price = F.col("units1") * F.col("revenue0") / F.when(kept, F.col("units0"))
+    return products.groupBy("month_start", "category").agg(
+        exact_sum("revenue1").alias("net_revenue"), exact_sum("revenue0").alias("prev_net_revenue"),
+        F.sum(F.when(kept, at_old_price - F.col("revenue0")).otherwise(0.0)).alias("volume_effect"),
+        F.sum(F.when(kept, F.col("revenue1") - at_old_price).otherwise(0.0)).alias("price_effect"),
+        F.sum(F.when(kept, 0.0).otherwise(_zero("revenue1", 0.0))).alias("new_effect"),
+        F.sum(F.when(kept, 0.0).otherwise(-_zero(F.col("revenue0"), 0.0))).alias("lost_effect"),
+    ).where("net_revenue IS NOT NULL AND prev_net_revenue IS NOT NULL")
+
+
 def category_running_revenue(mart: DataFrame) -> DataFrame:
     """Cumulative net revenue per category, month by month."""
     w = Window.partitionBy("product_category").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)

@@ -37,22 +37,28 @@ def stg_orders(raw_orders: DataFrame, loaded_at: Column | None = None) -> DataFr
     )
 
 
-def stg_products(raw_products: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """One cleaned row per product id: its latest landing.
+def latest_products(raw_products: DataFrame, keys: list[str]) -> DataFrame:
+    """One landed catalogue row per key: the latest landing.
 
-    Among rows of the latest run date the first by title, category,
-    description, image and price (ascending, NULLs last) wins.  Non-finite
-    prices become NULL; negative and zero prices stay.
+    Among rows of one run date the first by title, category, description,
+    image and price (ascending, NULLs last) wins.
     """
     keyed = raw_products.where(F.col("product_id").isNotNull()).select(
         "product_id", "run_date", "title", "category", "description", "image", "price"
     )
-    latest = first_per_key(
+    return first_per_key(
         keyed,
-        ["product_id"],
+        keys,
         [Sort("run_date", descending=True)] + [Sort(c) for c in ("title", "category", "description", "image", "price")],
     )
-    return latest.select(
+
+
+def stg_products(raw_products: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """One cleaned row per product id: its latest landing.
+
+    Non-finite prices become NULL; negative and zero prices stay.
+    """
+    return latest_products(raw_products, ["product_id"]).select(
         F.col("product_id").cast("bigint").alias("product_id"),
         trim_text("title").alias("title"),
         lower_text("category").alias("category"),
