@@ -51,6 +51,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """Host, path and query: pages that differ in the query alone are different pages."""
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1), F.lit(""))
+    return F.concat(host_of(url), rest)
+
+
 def decide(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, else NULL.
 
@@ -76,21 +82,20 @@ def resolve(target: Column, url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(src, dst): addresses, as host and path, that a page declares to be the same."""
+    """(src, dst): addresses, as host, path and query, that a page declares to be the same."""
     url = F.col(url_col)
     found = pages.select(url.alias("url"), F.explode(F.array(
         F.regexp_extract(html_col, CANONICAL, 1), F.regexp_extract(html_col, REFRESH, 1))).alias("target"))
     linked = found.where("target != '' AND url IS NOT NULL").withColumn("to", resolve(F.col("target"), F.col("url")))
-    return linked.select(F.concat(host_of(F.col("url")), path_of(F.col("url"))).alias("src"),
-                         F.concat(host_of(F.col("to")), path_of(F.col("to"))).alias("dst")) \
+    return linked.select(address_of(F.col("url")).alias("src"), address_of(F.col("to")).alias("dst")) \
         .where("src != '' AND dst != '' AND src != dst").distinct()
 
 
 def group_verdicts(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(address, group_verdict) for addresses whose aliases have a rule."""
     groups = connected_components(links)
-    host = F.regexp_extract("node", r"(?s)^([^/]*)", 1)
-    path = F.regexp_extract("node", r"(?s)^[^/]*(.*)$", 1)
+    host = F.regexp_extract("node", r"(?s)^([^/?]*)", 1)
+    path = F.regexp_extract("node", r"(?s)^[^/?]*([^?]*)", 1)
     ruled = groups.withColumn("own", decide(host, path, rules)["verdict"])
     # "allow" sorts before "block", so the least verdict is an allow if there is one.
     verdicts = ruled.groupBy("component").agg(F.min("own").alias("group_verdict")).where("group_verdict IS NOT NULL")
@@ -112,9 +117,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], links: DataFrame | None
         declared = declared.unionByName(links.select("src", "dst"))
     aliases = group_verdicts(declared, rules)
     url = F.col(url_col)
-    own = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path")) \
+    own = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("seen_as")) \
         .withColumn("own", decide(F.col("host"), F.col("path"), rules))
-    judged = own.join(aliases, F.concat("host", "path") == F.col("address"), "left")
+    judged = own.join(aliases, F.col("seen_as") == F.col("address"), "left")
     return judged.select(
         id_col, "host", "path", F.col("own.rule").alias("rule"),
         F.coalesce("own.verdict", "group_verdict", F.lit("allow")).alias("verdict"),

@@ -57,6 +57,17 @@ def test_rules_take_the_longest_and_follow_aliases(spark):
                    5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow")}
 
 
+def test_aliases_are_told_apart_by_their_query(spark):
+    """Made-up pages: only the item that declares a blocked address is blocked."""
+    blocked = '<link rel="canonical" href="http://ads.net/x?q=1">'
+    pages = spark.createDataFrame(
+        [(1, "http://shop.com/item?id=1", blocked), (2, "http://shop.com/item?id=2", "<p>"), (3, "http://shop.com/item", None),
+         (4, "http://shop.com/item?id=1#part", "<p>"), (5, "http://shop.com?id=3", blocked), (6, "http://shop.com", "")],
+        "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_pages(pages, url_filters.RULES).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "allow"}
+
+
 def test_a_new_shard_takes_rows_only_into_itself(docs, nothing):
     for count in (5, 16):
         rows = hash_tree_sharding.shard_documents(
