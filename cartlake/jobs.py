@@ -28,6 +28,7 @@ from cartlake.plans import (
     quality,
     recommendations,
     reports,
+    restatements,
     schema_drift,
     staging,
 )
@@ -369,6 +370,11 @@ def point_in_time_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return point_in_time.point_in_time_order_lines(m.stg_orders, m.raw_products, m.raw_customers)
 
 
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's orders and revenue changed as later carts landed."""
+    return restatements.revenue_restatements(Tables(spark, base_dir).raw_orders)
+
+
 def revenue_cube(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Revenue by month, category, country and outcome with every subtotal, stored as a table."""
     m = _models(spark, base_dir)

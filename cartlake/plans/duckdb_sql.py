@@ -960,6 +960,36 @@ select o.order_id, o.user_id, o.order_date, o.status, t.total_line_items, t.tota
 from stg_orders o join current_rows r using (order_id) left join totals t using (order_id)
 """
 
+REVENUE_RESTATEMENTS = f"""
+with months as (select distinct cast(date_trunc('month', run_date) as date) as a from raw_orders),
+known as (
+    -- Every month's current carts, each numbered as an order of its own.
+    select * replace (row_number() over () as order_id) from (
+        select m.a, r.* from months m join raw_orders r on r.run_date < m.a + interval 1 month
+        where order_id is not null and user_id is not null
+        qualify row_number() over (partition by m.a, order_id order by run_date desc, user_id, "date" nulls last,
+                                   status nulls last, products nulls last) = 1)),
+stg_orders as ({STG_ORDERS.replace('from raw_orders', 'from known')}),
+stg_products as ({STG_PRODUCTS}),
+cart_elements as ({CART_ELEMENTS}),
+int_order_items as ({INT_ORDER_ITEMS}),
+totals as (select order_id, {_r2(_xsum('discounted_line_total'))} as net from int_order_items group by order_id),
+figures as (
+    select k.a, {_month('o.order_date')} as month_start,
+           case when o.status in ('delivered', 'shipped') then 'completed'
+                when o.status in ('cancelled', 'returned') then 'failed' else 'in_progress' end as status_group,
+           count(*) as orders, coalesce({_xsum('t.net')}, 0) as net
+    from known k join stg_orders o using (order_id) left join totals t using (order_id) group by all),
+grid as (
+    select g.month_start, g.status_group, m.a, coalesce(f.orders, 0) as orders, coalesce(f.net, 0) as net
+    from (select distinct month_start, status_group from figures) g cross join months m
+    left join figures f on f.a = m.a and f.status_group = g.status_group and f.month_start is not distinct from g.month_start)
+select month_start, status_group, a as known_month, orders, net as net_revenue, prev_orders, prev_net as prev_net_revenue
+from (select *, lag(orders, 1, 0) over w as prev_orders, lag(net, 1, 0) over w as prev_net
+      from grid window w as (partition by month_start, status_group order by a))
+where orders <> prev_orders or net <> prev_net
+"""
+
 # Query name -> standalone SQL stating its result.
 QUERY_SQL = {
     "stg_orders": with_models("select * from stg_orders", ["stg_orders"]),
@@ -995,6 +1025,7 @@ QUERY_SQL = {
     "orphan_order_customers": with_models(ORPHAN_ORDER_CUSTOMERS, ["stg_orders", "stg_customers"]),
     "customer_registrations_by_month": with_models(CUSTOMER_REGISTRATIONS_BY_MONTH, ["stg_customers"]),
     "merge_current_orders": MERGE_CURRENT_ORDERS,
+    "revenue_restatements": REVENUE_RESTATEMENTS,
     "revenue_cube": with_models(REVENUE_CUBE, _GOLD + ["fct_orders"]),
     "order_status_transitions": ORDER_STATUS_TRANSITIONS,
     "product_price_history": PRODUCT_PRICE_HISTORY,

@@ -7,6 +7,8 @@ one value for the whole query.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,25 +118,27 @@ def stg_customers(raw_customers: DataFrame, loaded_at: Column | None = None) ->
     )
 
 
-def cart_elements(stg_orders_df: DataFrame) -> DataFrame:
-    """One row per element of each order's item array, with typed fields.
+ORDER_COLUMNS = ("order_id", "user_id", "order_date", "status")
+
+
+def cart_elements(stg_orders_df: DataFrame, keep: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per element of each order's item array: the columns ``keep`` and the typed fields.
 
     ``bad`` marks elements whose id or quantity is a scalar that is not an
     integer; such elements are quarantined instead of becoming lines.
     """
     return stg_orders_df.select(
-        "order_id", "user_id", "order_date", "status",
-        F.explode(cartjson.typed_items("products")).alias("item"),
-    ).select("order_id", "user_id", "order_date", "status", "item.*")
+        *keep, F.explode(cartjson.typed_items("products")).alias("item"),
+    ).select(*keep, "item.*")
 
 
-def priced_lines(stg_orders_df: DataFrame) -> DataFrame:
+def priced_lines(stg_orders_df: DataFrame, keep: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Every cart's good items with their discounted total: price * quantity *
     (1 - discount / 100), rounded to cents, a NULL discount counting as 0."""
     discounted = round_money(
         F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.coalesce(F.col("discount_pct"), F.lit(0.0)) / 100)
     )
-    return cart_elements(stg_orders_df).where(~F.col("bad")).withColumn("discounted_line_total", discounted)
+    return cart_elements(stg_orders_df, keep).where(~F.col("bad")).withColumn("discounted_line_total", discounted)
 
 
 def int_order_items(stg_orders_df: DataFrame, stg_products_df: DataFrame) -> DataFrame:
