@@ -6,6 +6,8 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartlake.plans.schema_drift import DECLARED, landed_schema_drift
@@ -103,6 +105,47 @@ def test_backfill_goes_on_after_a_failed_load(spark, scratch):
     assert sinks.read_current(spark, os.path.join(scratch, "load_log")).where("error is not null").count() == 2
 
 
+def test_backfill_judges_each_load_as_a_single_load_does(spark, scratch):
+    # Landing files made up for the test, one odd record or body a date.
+    odd = {
+        "orders": ['[{"id": 1, "date": "2026-01-01T10:00:00Z", "products": [{"id": 2.0}]}]', '[{"id": "one"}]', '[{"id": 1.5}]', "[5]", "[null]",
+                   '[{"id": 1, "products": {}}]', '[{"id": 1, "products": null}]', '[{"id": 1, "date": "soon"}]', '[{"id": 1, "date": ""}]',
+                   "[]", "[{", '[""]', '["text"]', '[{"id": 1}, {"id": 2, "userId": [3]}]', '[{"id": 7}] [8]'],
+        "products": ['[{"id": "one", "price": "n/a"}]', '[{"id": 3, "price": "2.5"}]', "[]", "{}"],
+        "customers": ['[{"customer_id": 5, "date_of_birth": "1990-02-30"}]', '[{"customer_id": "a", "registered_at": "2026-01-01"}]', "[7]", "[]"],
+    }
+    for entity, bodies in odd.items():
+        files = spark.createDataFrame([(f"{entity}/{i}", entity, dt.date(2026, 2, i + 1), b) for i, b in enumerate(bodies)], LANDED_FILES)
+        root = os.path.join(scratch, entity)
+        log = {r.run_date: r for r in landing.backfill_bronze(files, root).where(F.col("table_name") == f"raw_{entity}").collect()}
+        held, single = 0, os.path.join(scratch, f"single_{entity}")
+        for day in sorted(log):
+            try:
+                rows = held = landing.load_bronze(files, entity, day, single)[1]
+            except (landing.LoadError, PySparkException, Py4JJavaError):
+                rows = None
+            assert (log[day].loaded_rows, log[day].table_rows, log[day].outcome) == (rows, held, "failed" if rows is None else "loaded"), log[day]
+        expected = sinks.read_current(spark, single)
+        got = sinks.read_current(spark, os.path.join(root, f"raw_{entity}"))
+        assert got.schema == expected.schema and got.collect() == expected.collect()
+
+
+def test_backfill_runs_as_many_jobs_for_many_dates_as_for_few(spark, scratch):
+    def jobs_for(days):
+        # Landing files made up for the test.
+        files = spark.createDataFrame([(str(d), "orders", D1 + dt.timedelta(days=d), '[{"id": 1}]') for d in range(days)], LANDED_FILES)
+        group = f"backfill-{days}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            log = landing.backfill_bronze(files, os.path.join(scratch, group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert log.where("outcome = 'loaded'").count() == 3 * days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(12) <= jobs_for(3) + 3
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_schema_drift_counts_every_record(spark, data_root, folder):
     names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
