@@ -20,6 +20,8 @@ from cartlake.session import cut_lineage
 
 BLOCK_PRODUCTS = 100_000
 """Products whose factors are sent to tasks at once."""
+SCORES_AT_ONCE = 2_000_000
+"""Scores of buyers and products that a task holds at once."""
 ALS_SETTINGS = dict(rank=4, maxIter=10, regParam=0.5, alpha=1.0, implicitPrefs=True, seed=11)
 
 
@@ -44,8 +46,8 @@ def _numbered(ids: DataFrame, column: str, name: str) -> DataFrame:
 def _best_of_block(numbers: np.ndarray, factors: np.ndarray, popularity: np.ndarray, top: int):
     """A function that gives each buyer the block's best products that they haven't bought."""
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keep = min(top, len(numbers))
-        for batch in batches:
+        keep, buyers = min(top, len(numbers)), max(1, SCORES_AT_ONCE // max(1, len(numbers)))
+        for batch in (whole[at:at + buyers] for whole in batches for at in range(0, len(whole), buyers)):
             learned = batch["factors"].notna().to_numpy()
             scores = np.tile(popularity, (len(batch), 1))
             if learned.any():
