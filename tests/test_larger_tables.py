@@ -29,6 +29,12 @@ def counted_facts(spark):
     return spark.createDataFrame(orders, FACTS).mapInPandas(count, FACTS), made
 
 
+def test_repeat_purchases_read_the_facts_once(counted_facts):
+    facts, made = counted_facts
+    assert learning.repeat_purchase_model(facts).count() == 50
+    assert made.value == 1000
+
+
 def test_recommending_holds_few_scores_at_once():
     rng = np.random.default_rng(5)
     products, buyers = np.arange(3000), 4000
