@@ -29,6 +29,12 @@ def counted_facts(spark):
     return spark.createDataFrame(orders, FACTS).mapInPandas(count, FACTS), made
 
 
+def test_segments_read_the_facts_once(counted_facts):
+    facts, made = counted_facts
+    assert learning.customer_segments(facts, k=3, as_of="2026-06-01").count() == 50
+    assert made.value == 1000
+
+
 def test_repeat_purchases_read_the_facts_once(counted_facts):
     facts, made = counted_facts
     assert learning.repeat_purchase_model(facts).count() == 50
