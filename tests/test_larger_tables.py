@@ -52,3 +52,22 @@ def test_recommending_holds_few_scores_at_once():
     tracemalloc.stop()
     assert len(found) == 10 * buyers and peak < 100e6
     assert not (found["product"] == found["customer_id"] % 3000).any()
+
+
+def test_cube_counts_without_repeating_shuffled_rows(spark):
+    # Made-up lines: order 1 has two categories and landed again in another month.
+    day, later = dt.date(2026, 1, 5), dt.date(2026, 2, 5)
+    items = spark.createDataFrame([
+        (1, 7, day, "shipped", "a", 2, 10.0), (1, 7, day, "shipped", "b", 1, 5.0), (1, 7, later, "shipped", "a", 2, 10.0),
+        (2, 7, day, "cancelled", None, None, None), (3, 8, None, "shipped", "a", 1, 0.1)],
+        "order_id long, user_id long, order_date date, status string, product_category string, quantity long, discounted_line_total double")
+    orders = items.select("order_id", "user_id")
+    cube = reports.revenue_cube(items, spark.createDataFrame([("7", "Norway")], "customer_id string, country string"), orders)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.level, r.month_start, r.category, r.country): tuple(r)[5:] for r in cube.where("status_group is null").collect()}
+    assert rows["total", None, None, None] == (3, 2, 6, 25.1)
+    assert rows["category", None, "a", None] == (2, 2, 5, 20.1)
+    assert rows["category", None, "unknown", None] == (1, 1, 0, 0.0)
+    assert rows["month_start", None, None, None] == (1, 1, 1, 0.1)
+    assert rows["month_start+country", dt.date(2026, 1, 1), None, "Norway"] == (2, 1, 3, 15.0)
+    assert {r.level for r in cube.select("level").distinct().collect()} >= {"total", "month_start+category+country+status_group"}
