@@ -73,8 +73,11 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def materialize_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver models published as views named ``silver_*``, gold models stored as
-    tables in a ``gold`` folder; the rows that each then holds."""
-    m = _m(spark, base_dir)
+    tables in a ``gold`` folder; the rows that each then holds.
+
+    The view of the line items reads them from storage, as two gold models do.
+    """
+    m = _m(spark, base_dir).store(work_dir(spark, "silver"), ["int_order_items"])
     published = []
     for name in ["stg_orders", "stg_products", "stg_customers", "int_order_items"]:
         m.table(name).createOrReplaceTempView(f"silver_{name}")

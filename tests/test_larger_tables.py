@@ -71,3 +71,19 @@ def test_cube_counts_without_repeating_shuffled_rows(spark):
     assert rows["month_start", None, None, None] == (1, 1, 1, 0.1)
     assert rows["month_start+country", dt.date(2026, 1, 1), None, "Norway"] == (2, 1, 3, 15.0)
     assert {r.level for r in cube.select("level").distinct().collect()} >= {"total", "month_start+category+country+status_group"}
+
+
+def test_layers_expand_the_carts_once(spark, scratch):
+    # Made-up carts, one of them without items.
+    day = dt.date(2026, 1, 5)
+    carts = [(day, i, 7, dt.datetime(2026, 1, 5), '[{"id": 1, "quantity": 2, "price": 3.5, "total": 7.0}, {"id": 2, "quantity": 1}]' if i else "[]", "shipped")
+             for i in range(4)]
+    run_date = T.StructField("run_date", T.DateType())
+    for name, rows, schema in (("raw_orders", carts, schemas.RAW_ORDERS), ("raw_customers", [], schemas.RAW_CUSTOMERS),
+                               ("raw_products", [(day, 1, "mug", 3.5, None, "kitchen", None)], schemas.RAW_PRODUCTS)):
+        table = T.StructType([run_date, *schema.fields])
+        spark.createDataFrame(rows, table).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    counts = {r.name: r.row_count for r in steps.materialize_layers(spark, scratch).collect()}
+    assert (counts["int_order_items"], counts["fct_orders"], counts["mart_revenue_by_category"]) == (6, 4, 2)
+    view = spark.table("silver_int_order_items")
+    assert "from_json" not in view._jdf.queryExecution().executedPlan().toString() and view.count() == 6
