@@ -14,11 +14,13 @@ packs the rows that it reads, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +100,23 @@ def _is_letters(word: bytes) -> bool:
     return word.isalpha() or word.decode().lower().isalpha()
 
 
+def letter_encoding(model: str) -> tiktoken.Encoding:
+    """The tokenizer's merges within words of the letters a to z, whose last letter is written as a capital.
+
+    The capital stands for a letter with the mark of a word's end.
+    """
+    bpe = json.loads(model)["model"]
+    merged = [bpe["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in bpe["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids don't follow the order of the merges")
+    ranks = {}
+    for token, i in bpe["vocab"].items():
+        stem = token.removesuffix("</w>")
+        if stem.isascii() and stem.isalpha() and stem.islower():
+            ranks[(stem if stem == token else stem[:-1] + stem[-1].upper()).encode()] = i
+    return tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer:
     """Token ids of texts, for a lower-casing tokenizer that never joins text across white space.
 
@@ -113,6 +132,7 @@ class WordTokenizer:
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(model)
+        self.letters = letter_encoding(model)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -133,6 +153,13 @@ class WordTokenizer:
     def _encode_each(self, words: list[bytes]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
 
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Words of the letters a to z."""
+        text = np.frombuffer(b"".join(words).lower(), np.uint8).copy()
+        text[np.cumsum([*map(len, words)]) - 1] -= 32  # as a capital
+        ids = self.letters.encode_to_numpy(text.tobytes().decode(), disallowed_special=())
+        self._add(words, ids, np.diff(np.flatnonzero(self.closes[ids]) + 1, prepend=0))
+
     def _learn_letters(self, words: list[bytes]) -> None:
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), self.AT_ONCE):
@@ -156,7 +183,10 @@ class WordTokenizer:
                     letters.add(word[:-1])
             else:
                 others.append(word)
-        self._learn_letters(list(letters))
+        plain = [w for w in letters if w.isalpha()]
+        if plain:
+            self._learn_plain(plain)
+        self._learn_letters(list(letters.difference(plain)))
         if others:
             each = self._encode_each(others)
             self._add(others, np.array([i for ids in each for i in ids], np.uint32), np.array([*map(len, each)], np.int64))
