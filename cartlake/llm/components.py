@@ -1,32 +1,37 @@
 """Connected components of a large edge list.
 
-Two steps alternate until the edges stop changing.  The large-star step links
-every greater neighbour of a node to the least node around it; the small-star
-step does the same for the smaller neighbours.  What remains is one star per
-component, centred on its least node.  Minima are reduced before the shuffle,
-so a node with very many edges costs no more than its edges.
+Two steps alternate until only stars are left.  The large-star step links every
+greater neighbour of a node to the least node around it; the small-star step
+does the same for the smaller neighbours.  What remains is one star per
+component, centred on its least node.  A step deals the edges out once, by node,
+so that a round costs three shuffles however few edges there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.session import cut_lineage
 
 
-def _to_least(edges: DataFrame) -> DataFrame:
-    """(u, v) with the least node ``m`` among u and its neighbours."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
+def _pairs(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """(u, v) for each of ``pairs`` of every edge, without loops."""
+    made = F.array(*(F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in pairs))
+    return edges.select(F.inline(made)).where("u != v")
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("u") != F.col("v")).distinct()
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with the least node ``m`` among u and its neighbours."""
+    return edges.withColumn("m", F.least("u", F.min("v").over(Window.partitionBy("u"))))
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour, or only greater ones."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+                                         F.struct(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")) \
+        .where("below + above > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -37,17 +42,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     links = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")) \
         .where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-    links = cut_lineage(_tidy(links))
-    before = _state(links)
-    while before[0]:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _tidy(_to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        small = _to_least(large)
-        links = cut_lineage(_tidy(small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            small.select("u", F.col("m").alias("v")))))
-        after = _state(links)
-        if after == before:
+    while True:
+        large = _with_least(_pairs(links, ("u", "v"), ("v", "u"))).where("v > u")
+        small = _with_least(_pairs(large, ("v", "m")))
+        links = cut_lineage(_pairs(small, ("v", "m"), ("u", "m")).distinct())
+        if _only_stars(links):
             break
-        before = after
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.components import connected_components
@@ -245,15 +245,14 @@ def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> Da
     most = most_differing_bits(similarity / 100)
     sketches = classes.select("node", "sketch")
     buckets = classes.select("node", F.explode("bands").alias("key"))
-    crowded = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = store(buckets.join(crowded, "key"), "bands")
+    band = Window.partitionBy("key")
+    members = buckets.withColumn("n", F.count("*").over(band)).where("n > 1")
     # The members of large bands are the centre of their group: most links of the group lead to them.
-    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    weighted = members.withColumn("weight", F.sum("n").over(Window.partitionBy("node")))
     # A number combined with the key orders a band's classes differently for each band.
-    pivots = members.join(weights, "node").groupBy("key").agg(
-        F.max(F.struct("weight", "node"))["node"].alias("pivot"),
-        F.min(F.col("node").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("other"))
-    shared = store(members.join(pivots, "key"), "pivots")
+    shared = store(weighted.select(
+        "key", "node", "n", F.max(F.struct("weight", "node")).over(band)["node"].alias("pivot"),
+        F.min(F.col("node").bitwiseXOR(F.col("key"))).over(band).bitwiseXOR(F.col("key")).alias("other")), "pivots")
     sets = sets_of(store(shared.select("node").distinct(), "candidates"), all_sets)
 
     def sketched(pairs: DataFrame) -> DataFrame:
@@ -265,25 +264,26 @@ def link_classes(classes: DataFrame, all_sets: DataFrame, similarity: int) -> Da
                            .where("a != b").distinct()), "stars")
     # Each class with its most similar pivot first: most other candidates are then in one component.
     nearest = stars.groupBy("a").agg(F.min_by("b", "bits").alias("b"))
-    links = store(confirm(nearest, sets, similarity), "links")
-    joined = connected_components(links, "a", "b")
+    joined = connected_components(confirm(nearest, sets, similarity), "a", "b")
 
     def across(pairs: DataFrame) -> DataFrame:
         """The pairs whose ends are in different components."""
         return (pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
                 .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
 
-    links = links.unionByName(store(confirm(across(stars), sets, similarity), "links"))
-    joined = connected_components(links, "a", "b")
+    def extended(links: DataFrame) -> DataFrame:
+        """The components when ``links`` are added."""
+        return connected_components(joined.toDF("a", "b").unionByName(links), "a", "b")
+
+    joined = extended(confirm(across(stars), sets, similarity))
 
     # What is left: bands over several components.  Two classes of a band have met if one is its pivot.
     placed = (shared.where("n > 2").join(joined.toDF("node", "of_node"), "node", "left")
               .join(joined.toDF("pivot", "of_pivot"), "pivot", "left")
               .select("key", "node", F.coalesce("of_pivot", "pivot").alias("main"),
                       (F.coalesce("of_node", "node") != F.coalesce("of_pivot", "pivot")).alias("outside")))
-    mixed = placed.join(placed.where("outside").select("key").distinct(), "key").select("main", "node", "outside")
-    links = links.unionByName(store(link_outsiders(mixed.distinct(), sets, similarity), "links"))
-    return connected_components(links, "a", "b")
+    mixed = placed.withColumn("mixed", F.max("outside").over(band)).where("mixed").select("main", "node", "outside")
+    return extended(link_outsiders(mixed.distinct(), sets, similarity))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
